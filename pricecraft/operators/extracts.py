@@ -88,13 +88,15 @@ def live_styles(articles: DataFrame) -> DataFrame:
 
 
 def nth_latest_balance_date(balances: DataFrame, n: int = 1) -> Column:
-    """The n-th greatest distinct balance date of the whole table, as a scalar.
+    """The n-th greatest distinct balance date of the whole table, as a
+    literal, so the date filter reaches the scan.
 
-    The distinct dates are few (one per stock snapshot), so ordering them is
-    a tiny job.
+    The distinct dates are few (one per stock snapshot): the job reads the
+    date column, combines it map-side and brings back one value.
     """
     dates = balances.select("balance_date").distinct().orderBy(F.col("balance_date").desc()).offset(n - 1).limit(1)
-    return dates.scalar()
+    row = dates.first()
+    return F.lit(None).cast("date") if row is None else F.lit(row[0]).cast("date")
 
 
 def inventory_snapshot(balances: DataFrame, style_master: DataFrame, entity: int = 10, n: int = 1) -> DataFrame:
@@ -379,7 +381,9 @@ def competitor_offers(
 
 def latest_catalog(snapshot: DataFrame, countries: tuple[str, ...]) -> DataFrame:
     """Rows of the newest snapshot; 'None' and blank discounts become null."""
-    newest = snapshot.select(F.max("snapshot_ts")).scalar()
+    # The newest version as a literal, so the filter reaches the scan (and
+    # prunes partitions of a versioned store).
+    newest = F.lit(snapshot.select(F.max("snapshot_ts")).first()[0]).cast("timestamp")
     cols = []
     for c in snapshot.columns:
         if c.endswith(COUNTRY_DISCOUNT_SUFFIX):

@@ -34,11 +34,17 @@ def pricing_daily_sales(daily: DataFrame, catalog_styles: DataFrame, cfg: RunCon
     )
 
 
+class NoPricingLines(ValueError):
+    """The pricing window holds no order lines."""
+
+
 def sales_span(pricing_daily: DataFrame) -> Column:
-    """Days between the first and last pricing line, as a scalar; the run
-    fails with a clear error when there are no pricing lines."""
-    span = pricing_daily.select(F.datediff(F.max("order_date"), F.min("order_date")).alias("span")).scalar()
-    return F.when(span.isNull(), F.raise_error(F.lit("no order lines in the pricing window"))).otherwise(span)
+    """Days between the first and last pricing line, as a literal (one value
+    from a map-side combined min/max); fails clearly without pricing lines."""
+    span = pricing_daily.select(F.datediff(F.max("order_date"), F.min("order_date")).alias("span")).first()[0]
+    if span is None:
+        raise NoPricingLines("no order lines of catalog styles in the pricing window")
+    return F.lit(int(span))
 
 
 def _age(cfg: RunConfig) -> Column:

@@ -19,6 +19,7 @@ from pricecraft.operators import extracts as ex
 from pricecraft.operators import policy
 from pricecraft.operators import sales
 from pricecraft.operators import settings_tables as st
+from pricecraft.session import fresh_path
 from pricecraft.sources.settings import read_settings_sheet, sheet_rows
 from pricecraft.sources.tables import Tables
 
@@ -26,11 +27,34 @@ from pricecraft.sources.tables import Tables
 class JobInputs:
     """Lazy intermediate tables of one run over one folder of tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, cfg: RunConfig | None = None, history: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        cfg: RunConfig | None = None,
+        history: DataFrame | None = None,
+        materialize: bool = True,
+    ):
         self.spark = spark
         self.t = Tables(spark, folder)
         self.cfg = cfg or RunConfig()
         self._history = history
+        self.materialize = materialize
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store an intermediate that several branches of a job read as
+        Parquet in the shared folder, and continue from the stored copy.
+
+        Its plan runs once (one job, unlike an RDD checkpoint, which computes
+        twice), later plans stay short, an executor loss only repeats work
+        since the last stored table, and the planner sees the stored size, so
+        small tables are broadcast from the start.
+        """
+        if not self.materialize:
+            return df
+        path = fresh_path(self.spark, "work")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # --- settings -----------------------------------------------------------
     @cached_property
@@ -138,7 +162,7 @@ class JobInputs:
 
     @cached_property
     def daily_sales(self) -> DataFrame:
-        return ex.daily_style_sales(self.t.order_headers, self.t.order_items, self.t.articles, self.cfg)
+        return self.keep(ex.daily_style_sales(self.t.order_headers, self.t.order_items, self.t.articles, self.cfg))
 
     @cached_property
     def pricing_daily(self) -> DataFrame:
@@ -186,7 +210,7 @@ class JobInputs:
     def ads_rows(self) -> DataFrame:
         cfg = self.cfg
         daily = ex.ads_daily(self.t.ad_stats, self.t.articles, cfg, cfg.days_before(cfg.ads_lookback_days), cfg.wall_date)
-        return ads_ops.ads_ctr(daily)
+        return self.keep(ads_ops.ads_ctr(daily))
 
     @cached_property
     def ads_previous(self) -> DataFrame:
@@ -231,7 +255,7 @@ class JobInputs:
 
     @cached_property
     def style_competitors(self) -> DataFrame:
-        return comp.competitor_summary(self.plausible_flagged, "style", self.cfg.use_offer_stock_signals)
+        return self.keep(comp.competitor_summary(self.plausible_flagged, "style", self.cfg.use_offer_stock_signals))
 
     # --- history -------------------------------------------------------------
     @cached_property

@@ -13,6 +13,7 @@ unique on its key, so the grid never multiplies.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from pricecraft.operators import rules
 from pricecraft.operators import sales
 from pricecraft.operators.extracts import require_rates
 from pricecraft.plans.inputs import JobInputs, country_grid
+from pricecraft.session import path_exists, shared_folder
 from pricecraft.sources import history as hist
+from pricecraft.sources.tables import TABLE_NAMES
 from pricecraft.sources import stores
 
 COMPETITOR_LISTS = ("list", "links", "prices", "in_stock", "price_change_day")
@@ -152,6 +155,46 @@ def build_features(inp: JobInputs, costs: DataFrame | None = None) -> DataFrame:
     return g.select(*[_feature(c) for c in FEATURE_COLUMNS])
 
 
+def stored_features(inp: JobInputs) -> DataFrame:
+    """The feature table of this run, built once and kept in the shared
+    folder under a signature of the inputs (table files, their sizes and
+    modification times, and the run configuration). Every report of the run
+    reads the stored table instead of rebuilding the plan; changed inputs
+    give a new signature and a fresh build."""
+    path = f"{shared_folder(inp.spark)}/features/{input_signature(inp)}"
+    if not path_exists(inp.spark, f"{path}/_SUCCESS"):
+        build_features(inp).write.mode("overwrite").parquet(path)
+    return inp.spark.read.parquet(path)
+
+
+def stored_decisions(inp: JobInputs) -> DataFrame:
+    """The decisions of this run, stored beside the stored features.
+
+    The decision columns are wide expression trees; reports filter on them,
+    and reading them from storage keeps those filters from re-evaluating the
+    whole rule tree (and keeps the plans small)."""
+    path = f"{shared_folder(inp.spark)}/decisions/{input_signature(inp)}"
+    if not path_exists(inp.spark, f"{path}/_SUCCESS"):
+        decide(stored_features(inp), inp).write.mode("overwrite").parquet(path)
+    return inp.spark.read.parquet(path)
+
+
+def input_signature(inp: JobInputs) -> str:
+    spark = inp.spark
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [repr(inp.cfg)]
+    for name in TABLE_NAMES:
+        hpath = jvm.org.apache.hadoop.fs.Path(inp.t.path(name))
+        fs = hpath.getFileSystem(conf)
+        st = fs.getFileStatus(hpath)
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        if st.isDirectory():
+            for child in fs.listStatus(hpath):
+                parts.append(f"{child.getPath().getName()}:{child.getLen()}:{child.getModificationTime()}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
+
+
 def _season_sales_all(inp: JobInputs, grid: DataFrame) -> DataFrame:
     """sold(n) over all countries for each (style, n) with n the row's
     season days; a negative or missing n gives 0."""

@@ -452,7 +452,7 @@ def resolve_ladder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pricing_features(spark: SparkSession, folder: str) -> DataFrame:
-    return pricing.build_features(_inputs(spark, folder))
+    return pricing.stored_features(_inputs(spark, folder))
 
 
 def _step_view(features: DataFrame, inp: JobInputs) -> DataFrame:
@@ -465,31 +465,31 @@ STEP_KEYS = ["style", "country_code", "category", "price", "base_price", "min_di
 
 def raise_prices(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    s = _step_view(pricing.build_features(inp), inp)
+    s = _step_view(pricing.stored_features(inp), inp)
     return s.select(*STEP_KEYS, "raise_code", "raise_price")
 
 
 def lower_prices(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    s = _step_view(pricing.build_features(inp), inp)
+    s = _step_view(pricing.stored_features(inp), inp)
     return s.select(*STEP_KEYS, F.col("__lo").alias("lowest_allowed_price"), "lower_code", "lower_price")
 
 
 def hold_recent_changes(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    s = _step_view(pricing.build_features(inp), inp)
+    s = _step_view(pricing.stored_features(inp), inp)
     return s.select(*STEP_KEYS, "changed_last_days", "style_important_competitors_price_change_day", "hold")
 
 
 def apply_guardrails(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    d = pricing.decide(pricing.build_features(inp), inp)
+    d = pricing.decide(pricing.stored_features(inp), inp)
     return d.select(*STEP_KEYS, "strategy", "recom_change", "recom_price", "lowest_allowed_price", "highest_allowed_price")
 
 
 def _forced(spark: SparkSession, folder: str, strategy: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    d = pricing.decide(pricing.build_features(inp), inp, strategy=strategy)
+    d = pricing.decide(pricing.stored_features(inp), inp, strategy=strategy)
     return d.select(*STEP_KEYS, "strategy", "nodes_path", "recom_change", "recom_price")
 
 
@@ -526,7 +526,7 @@ def undercut_competitors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decisions(inp: JobInputs) -> DataFrame:
-    return pricing.decide(pricing.build_features(inp), inp)
+    return pricing.stored_decisions(inp)
 
 
 def recommend_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -535,7 +535,7 @@ def recommend_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def advance_change_counter(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    feats = pricing.build_features(inp)
+    feats = pricing.stored_features(inp)
     d = pricing.decide(feats, inp)
     before = feats.select("style", "country_code", F.col("last_changed_days_ago").alias("previous_counter"))
     return d.select("style", "country_code", "recom_change", "last_changed_days_ago").join(before, ["style", "country_code"], "left")
@@ -601,8 +601,8 @@ def write_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Store the run's catalog, features, decisions and feed by run date and
     return one row per stored table with its row count read back."""
     inp = _inputs(spark, folder)
-    feats = pricing.build_features(inp)
-    dec = pricing.decide(feats, inp)
+    feats = pricing.stored_features(inp)
+    dec = pricing.stored_decisions(inp)
     feed = pricing.publishable_outputs(dec, inp)["feed"]
     root = fresh_path(spark, "audit")
     paths = stores.write_run_audit({"catalog": inp.catalog, "features": feats, "decisions": dec, "feed": feed}, root, inp.cfg.run_date)

@@ -54,7 +54,10 @@ def shared_folder(spark: SparkSession) -> str:
         if jdir.isDefined():
             folder = jdir.get()
     if folder:
-        return folder.rstrip("/")
+        folder = folder.rstrip("/")
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(folder)
+        return folder
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running pricing jobs")
