@@ -1,7 +1,16 @@
-"""Reference SQL of the queries whose result SQL can state."""
+"""Reference SQL of the queries whose result plain SQL can state.
+
+Each ``sql/<query>.sql`` file computes the same rows as the query of that
+name, over the input tables registered as views under their table names
+(for example in DuckDB). The tests compare the two.
+"""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
