@@ -33,17 +33,25 @@ STRATEGIES = {
     "undercut": "2% under the cheapest important competitor",
 }
 
-p = F.col("price")
-B = F.col("base_price")
-NULL_D = F.lit(None).cast("double")
+
+def _p() -> Column:
+    return F.col("price")
+
+
+def _B() -> Column:
+    return F.col("base_price")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def floor_price() -> Column:
-    return B * (F.lit(1.0) - F.col("max_discount"))
+    return _B() * (F.lit(1.0) - F.col("max_discount"))
 
 
 def ceiling_price() -> Column:
-    return B * (F.lit(1.0) - F.col("min_discount"))
+    return _B() * (F.lit(1.0) - F.col("min_discount"))
 
 
 def competitor_price_sets(features: DataFrame) -> DataFrame:
@@ -84,27 +92,27 @@ def raise_step(df: DataFrame) -> DataFrame:
     has_sp = F.size(sp) > 0
     has_pp = F.size(pp) > 0
     code = (
-        F.when(has_sp & (B < sp_min), F.lit("13"))
-        .when(has_sp & (p < sp_min), F.lit("11"))
-        .when(has_sp & (p > sp_min), F.lit("12"))
+        F.when(has_sp & (_B() < sp_min), F.lit("13"))
+        .when(has_sp & (_p() < sp_min), F.lit("11"))
+        .when(has_sp & (_p() > sp_min), F.lit("12"))
         .when(has_sp, F.lit("14"))
-        .when(has_pp & (p * 1.01 < pp_max), F.lit("211"))
-        .when(has_pp & (p < pp_max), F.lit("212"))
+        .when(has_pp & (_p() * 1.01 < pp_max), F.lit("211"))
+        .when(has_pp & (_p() < pp_max), F.lit("212"))
         .when(has_pp, F.lit("213"))
         .otherwise(F.lit("22"))
     )
     candidate = (
-        F.when(code == "13", F.greatest(B * 0.95, p))
-        .when(code == "11", F.greatest(sp_min * 0.98, p))
-        .when(code == "12", p * 1.01)
-        .when(code == "14", p * 1.05)
-        .when(code == "211", p * 1.01)
-        .when(code == "212", F.greatest(pp_max * 0.99, p))
-        .when(code == "213", p * 1.01)
-        .otherwise(p * 1.02)
+        F.when(code == "13", F.greatest(_B() * 0.95, _p()))
+        .when(code == "11", F.greatest(sp_min * 0.98, _p()))
+        .when(code == "12", _p() * 1.01)
+        .when(code == "14", _p() * 1.05)
+        .when(code == "211", _p() * 1.01)
+        .when(code == "212", F.greatest(pp_max * 0.99, _p()))
+        .when(code == "213", _p() * 1.01)
+        .otherwise(_p() * 1.02)
     )
-    capped = F.when(B.isNull(), F.col("__cand")).otherwise(F.least(F.col("__cand"), B))
-    result = F.when(p.isNull(), NULL_D).otherwise(F.greatest(capped, p * 1.02))
+    capped = F.when(_B().isNull(), F.col("__cand")).otherwise(F.least(F.col("__cand"), _B()))
+    result = F.when(_p().isNull(), _null()).otherwise(F.greatest(capped, _p() * 1.02))
     return df.withColumn("raise_code", code).withColumn("__cand", candidate).withColumn("raise_price", result).drop("__cand")
 
 
@@ -121,7 +129,7 @@ def lower_step(df: DataFrame, alone_factor: float = 0.98, suffix: str = "") -> D
     has_sp = F.size(sp) > 0
     has_pp = F.size(pp) > 0
     code = (
-        F.when(has_sp & (p < F.array_min(sp)), F.lit("14"))
+        F.when(has_sp & (_p() < F.array_min(sp)), F.lit("14"))
         .when(has_sp & (lo > F.array_max(sp)), F.lit("12"))
         .when(has_sp, F.lit("13"))
         .when(has_pp, F.lit("21"))
@@ -129,18 +137,18 @@ def lower_step(df: DataFrame, alone_factor: float = 0.98, suffix: str = "") -> D
     )
 
     def strict_max(a: Column, b: Column) -> Column:
-        return F.when(a.isNull() | b.isNull(), NULL_D).otherwise(F.greatest(a, b))
+        return F.when(a.isNull() | b.isNull(), _null()).otherwise(F.greatest(a, b))
 
     def strict_min(a: Column, b: Column) -> Column:
-        return F.when(a.isNull() | b.isNull(), NULL_D).otherwise(F.least(a, b))
+        return F.when(a.isNull() | b.isNull(), _null()).otherwise(F.least(a, b))
 
     undercuts = F.filter(F.transform(sp, lambda c: c * 0.99), lambda x: x >= lo)
     result = (
-        F.when(code == "14", strict_max(lo, p))
-        .when(code == "12", strict_min(p, strict_max(p * 0.9, lo)))
-        .when(code == "13", F.array_min(F.concat(F.array(p), undercuts)))
-        .when(code == "21", strict_min(p, strict_max(p * 0.98, lo)))
-        .otherwise(strict_min(p, strict_max(p * alone_factor, lo)))
+        F.when(code == "14", strict_max(lo, _p()))
+        .when(code == "12", strict_min(_p(), strict_max(_p() * 0.9, lo)))
+        .when(code == "13", F.array_min(F.concat(F.array(_p()), undercuts)))
+        .when(code == "21", strict_min(_p(), strict_max(_p() * 0.98, lo)))
+        .otherwise(strict_min(_p(), strict_max(_p() * alone_factor, lo)))
     )
     return df.withColumn(f"lower_code{suffix}", code).withColumn(f"lower_price{suffix}", result)
 
@@ -159,7 +167,7 @@ def apply_guardrails(price: Column, snap: bool = True) -> Column:
     a null bound is ignored."""
     x = price
     if snap:
-        x = F.when((x > B * 0.95) & (x < B * 0.999), B * 0.95).otherwise(x)
+        x = F.when((x > _B() * 0.95) & (x < _B() * 0.999), _B() * 0.95).otherwise(x)
     lo, hi = F.col("__lo"), F.col("__hi")
     x = F.when(x.isNull() | lo.isNull(), x).otherwise(F.greatest(x, lo))
     x = F.when(x.isNull() | hi.isNull(), x).otherwise(F.least(x, hi))
@@ -180,12 +188,12 @@ def _lower(prefix: str, suffix: str = "") -> Column:
 
 
 def _gated(signals: Column, extra_missing: Column | None = None) -> Column:
-    missing = p.isNull() | F.coalesce(F.col("is_new_product"), F.lit(False))
+    missing = _p().isNull() | F.coalesce(F.col("is_new_product"), F.lit(False))
     if extra_missing is not None:
         missing = missing | extra_missing
     return (
-        F.when(F.col("hold"), _decision(F.lit("5"), CHANGED_LAST_DAYS, p))
-        .when(missing, _decision(F.lit("1"), NOT_ENOUGH_DATA, p))
+        F.when(F.col("hold"), _decision(F.lit("5"), CHANGED_LAST_DAYS, _p()))
+        .when(missing, _decision(F.lit("1"), NOT_ENOUGH_DATA, _p()))
         .otherwise(signals)
     )
 
@@ -194,10 +202,10 @@ def price_by_sell_power(allow_increase: bool = True) -> Column:
     """Follow weekly sell power against the previous run's."""
     spd, spw, prev = F.col("sell_power_day"), F.col("sell_power_week"), F.col("last_day_sell_power_week")
     signals = (
-        F.when(spd.between(13, 15), _decision(F.lit("4"), KEEP, p))
+        F.when(spd.between(13, 15), _decision(F.lit("4"), KEEP, _p()))
         .when((spw <= prev) | (spw < 20), _lower("2"))
         .when((spw > prev) & F.lit(allow_increase), _raise("3"))
-        .otherwise(_decision(F.lit("??"), KEEP, p))
+        .otherwise(_decision(F.lit("??"), KEEP, _p()))
     )
     return _gated(signals, spd.isNull() | spw.isNull() | prev.isNull())
 
@@ -206,7 +214,7 @@ def price_by_margin() -> Column:
     """Steer the margin gap to within two points of target."""
     gap = F.col("diff_to_expected_margin")
     signals = (
-        F.when(gap > 2, _lower("2")).when(gap < -2, _raise("3")).otherwise(_decision(F.lit("4"), KEEP, p))
+        F.when(gap > 2, _lower("2")).when(gap < -2, _raise("3")).otherwise(_decision(F.lit("4"), KEEP, _p()))
     )
     return _gated(signals)
 
@@ -217,7 +225,7 @@ def price_by_demand() -> Column:
     signals = (
         F.when((d < 0.75) | ((d < 1) & (s7 < 8)), _lower("2"))
         .when(d > 1, _raise("3"))
-        .otherwise(_decision(F.lit("4"), KEEP, p))
+        .otherwise(_decision(F.lit("4"), KEEP, _p()))
     )
     return _gated(signals)
 
@@ -228,14 +236,14 @@ def price_for_sale(allow_increase: bool = True) -> Column:
     signals = (
         F.when((d < 0.8) | ((d < 1) & (s7 < 8)), _lower("2", "_sale"))
         .when((d > 1) & F.lit(allow_increase), _raise("3"))
-        .otherwise(_decision(F.lit("4"), KEEP, p))
+        .otherwise(_decision(F.lit("4"), KEEP, _p()))
     )
     return _gated(signals)
 
 
 def keep_group_prices() -> Column:
     """Group rule KEEP: the price stays, with no gates or guardrails."""
-    return _decision(F.lit(""), KEEP, p)
+    return _decision(F.lit(""), KEEP, _p())
 
 
 def raise_group_prices() -> Column:
@@ -254,11 +262,11 @@ def undercut_competitors() -> Column:
     sp, lo = F.col("__sp"), F.col("__lo")
     options = F.filter(F.transform(sp, lambda c: c * 0.98), lambda x: x >= lo)
     target = F.when(F.size(options) > 0, F.array_min(options)).otherwise(lo)
-    missing = p.isNull() | F.coalesce(F.col("is_new_product"), F.lit(False))
+    missing = _p().isNull() | F.coalesce(F.col("is_new_product"), F.lit(False))
     return (
-        F.when(missing, _decision(F.lit("1"), NOT_ENOUGH_DATA, p))
+        F.when(missing, _decision(F.lit("1"), NOT_ENOUGH_DATA, _p()))
         .when(F.size(sp) > 0, _decision(F.lit("21"), DECREASE, target))
-        .otherwise(_decision(F.lit("22"), KEEP, p))
+        .otherwise(_decision(F.lit("22"), KEEP, _p()))
     )
 
 

@@ -24,9 +24,13 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pricecraft") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pricecraft", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -62,7 +66,6 @@ def shared_folder(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running pricing jobs")
     folder = tempfile.mkdtemp(prefix="pricecraft-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
