@@ -10,6 +10,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 TABLE_NAMES: tuple[str, ...] = (
     "articles",
@@ -38,7 +40,14 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def raw(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as stored, with zone-less timestamps read as session
+        (UTC) timestamps so load and run times compare with timestamps the
+        jobs make themselves."""
+        df = self.spark.read.parquet(self.path(name))
+        ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+        if not ntz:
+            return df
+        return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
     @cached_property
     def articles(self) -> DataFrame:
