@@ -117,7 +117,7 @@ def group_ads_trend(trend: DataFrame, hierarchy: DataFrame, rules: DataFrame) ->
     Wildcard matching is an equi-join: each style expands to the 16 ways of
     replacing its levels by 'All', and a rule matches exactly one of them.
     """
-    matches = style_patterns(hierarchy).join(F.broadcast(rule_patterns(rules)), ["p0", "p1", "p2", "p3"], "inner").select(
+    matches = style_patterns(hierarchy).join(rule_patterns(rules), ["p0", "p1", "p2", "p3"], "inner").select(
         "style", "rule_id"
     )
     joined = trend.join(matches, "style", "inner")

@@ -52,7 +52,7 @@ def rule_patterns(rules: DataFrame) -> DataFrame:
 def match_pricing_group(hierarchy: DataFrame, rules: DataFrame) -> DataFrame:
     """Best matching group rule per style; no match gives logic 'OFF' and the
     style itself as demand key."""
-    matched = style_patterns(hierarchy).join(F.broadcast(rule_patterns(rules)), ["p0", "p1", "p2", "p3"], "inner")
+    matched = style_patterns(hierarchy).join(rule_patterns(rules), ["p0", "p1", "p2", "p3"], "inner")
     best = matched.groupBy("style").agg(F.max_by(F.struct("rule_id", "group_logic", "score"), F.col("score")).alias("__r"))
     out = hierarchy.select("style").distinct().join(best, "style", "left")
     rule_id = F.col("__r.rule_id")

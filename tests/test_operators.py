@@ -178,3 +178,20 @@ def test_top_k_salted_equals_plain(spark):
     a = top_k_per_group(df, ["country_code"], order, 7, salt_col="style", buckets=5).collect()
     b = top_k_per_group(df, ["country_code"], order, 7).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_condition_joins_give_the_same_rows_either_way(spark):
+    from pyspark.sql import functions as F
+
+    from pricecraft.operators.joins import condition_anti_join, condition_join
+
+    names = spark.createDataFrame([("nike air",), ("adidas gel",), (None,), ("puma",)], "name string")
+    few = spark.createDataFrame([("nike",)], "pattern string")
+    many = spark.createDataFrame([(p,) for p in ["nike", "gel", "zz", "yy", "xx", "ww", "vv"]], "pattern string")
+    cond = F.col("name").contains(F.col("pattern"))
+    # Smaller right side (broadcast right) and larger right side (broadcast
+    # left, then a null-safe anti join on the left's columns).
+    assert sorted(r["name"] or "" for r in condition_anti_join(names, few, cond).collect()) == ["", "adidas gel", "puma"]
+    assert sorted(r["name"] or "" for r in condition_anti_join(names, many, cond).collect()) == ["", "puma"]
+    assert sorted(r["name"] for r in condition_join(names, many, cond).collect()) == ["adidas gel", "nike air"]
+    assert sorted(r["name"] for r in condition_join(names, few, cond).collect()) == ["nike air"]
