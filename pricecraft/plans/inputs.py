@@ -59,7 +59,7 @@ class JobInputs:
     # --- settings -----------------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:
-        return read_settings_sheet(self.t.settings_cells)
+        return self.keep(read_settings_sheet(self.t.settings_cells))
 
     @cached_property
     def competitors(self) -> DataFrame:
@@ -112,11 +112,11 @@ class JobInputs:
 
     @cached_property
     def materials(self) -> DataFrame:
-        return ex.material_map(self.t.articles)
+        return self.keep(ex.material_map(self.t.articles))
 
     @cached_property
     def hierarchy(self) -> DataFrame:
-        return ex.style_hierarchy(self.t.style_master, self.t.articles)
+        return self.keep(ex.style_hierarchy(self.t.style_master, self.t.articles))
 
     @cached_property
     def live(self) -> DataFrame:
@@ -124,7 +124,7 @@ class JobInputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return ex.latest_catalog(self.t.catalog_snapshot, self.cfg.country_codes)
+        return self.keep(ex.latest_catalog(self.t.catalog_snapshot, self.cfg.country_codes))
 
     @cached_property
     def catalog_styles(self) -> DataFrame:
@@ -132,11 +132,11 @@ class JobInputs:
 
     @cached_property
     def style_settings(self) -> DataFrame:
-        return st.style_settings(self.catalog)
+        return self.keep(st.style_settings(self.catalog))
 
     @cached_property
     def switches(self) -> DataFrame:
-        return st.style_country_settings(self.catalog, self.cfg.country_codes)
+        return self.keep(st.style_country_settings(self.catalog, self.cfg.country_codes))
 
     @cached_property
     def new_flags(self) -> DataFrame:
@@ -148,7 +148,7 @@ class JobInputs:
 
     @cached_property
     def stock(self) -> DataFrame:
-        return ex.stock_per_style(self.inventory(1))
+        return self.keep(ex.stock_per_style(self.inventory(1)))
 
     @cached_property
     def earlier_stock(self) -> DataFrame:
@@ -166,7 +166,7 @@ class JobInputs:
 
     @cached_property
     def pricing_daily(self) -> DataFrame:
-        return sales.pricing_daily_sales(self.daily_sales, self.catalog_styles, self.cfg)
+        return self.keep(sales.pricing_daily_sales(self.daily_sales, self.catalog_styles, self.cfg))
 
     @cached_property
     def span(self):
@@ -174,7 +174,7 @@ class JobInputs:
 
     @cached_property
     def sold_windows(self) -> DataFrame:
-        return sales.sold_in_windows(self.pricing_daily, self.catalog_styles, self.span, self.cfg)
+        return self.keep(sales.sold_in_windows(self.pricing_daily, self.catalog_styles, self.span, self.cfg))
 
     @cached_property
     def product_demand(self) -> DataFrame:
@@ -203,7 +203,7 @@ class JobInputs:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return ex.override_base_price(self.prices_eur, self.manual_prices, self.materials)
+        return self.keep(ex.override_base_price(self.prices_eur, self.manual_prices, self.materials))
 
     # --- ads -----------------------------------------------------------------
     @cached_property
@@ -222,7 +222,7 @@ class JobInputs:
 
     @cached_property
     def group_match(self) -> DataFrame:
-        return policy.match_pricing_group(self.hierarchy, self.group_rules)
+        return self.keep(policy.match_pricing_group(self.hierarchy, self.group_rules))
 
     @cached_property
     def group_trend(self) -> DataFrame:
