@@ -257,15 +257,18 @@ def reprice_run(
 ) -> dict[str, DataFrame]:
     """The whole nightly run under ``root``.
 
-    The decisions are computed once and stored as the run's audit copy; the
-    history, feed and dashboard are all built from that stored copy, which
-    also cuts the long lineage of the feature plan.
+    The features and then the decisions are computed once and stored as the
+    run's audit copies. The decision rules run over the stored features, and
+    the history, feed and dashboard are all built from the stored decisions.
+    Each stored copy cuts the lineage: the rule plan is analysed over a plain
+    scan rather than over the whole feature plan, and a lost executor repeats
+    only the work since the last stored copy.
     """
     cfg = inp.cfg
-    features = build_features(inp, costs)
-    decisions = decide(features, inp)
     audit_root = f"{root}/audit"
-    stores.write_run_audit({"decisions": decisions}, audit_root, cfg.run_date)
+    stores.write_run_audit({"features": build_features(inp, costs)}, audit_root, cfg.run_date)
+    features = stores.read_run_audit(inp.spark, audit_root, "features", cfg.run_date).drop("run_date")
+    stores.write_run_audit({"decisions": decide(features, inp)}, audit_root, cfg.run_date)
     stored = stores.read_run_audit(inp.spark, audit_root, "decisions", cfg.run_date).drop("run_date")
     out = publishable_outputs(stored, inp)
     if write_history:
