@@ -2,7 +2,9 @@
 
 Each day reads the history window the previous days wrote, so the days run
 in date order; each day's decisions are stored (which also cuts the lineage
-of that day's plan) before the next day starts.
+of that day's plan) before the next day starts. Intermediates that do not
+depend on the run date (settings, catalog, hierarchy, SKU map and the like)
+are built on the first day and reused by the later ones.
 """
 
 from __future__ import annotations
@@ -43,11 +45,15 @@ def backfill(spark: SparkSession, folder: str, start: dt.date, end: dt.date, roo
     store = f"{root}/history"
     hist.write_history(hist.merge_history_rows(Tables(spark, folder).price_history), store)
     day = start
+    previous = None
     while day <= end:
         cfg = base.with_run_date(day)
         window = hist.read_history(spark, store, cfg.days_before(cfg.history_lookback_days), cfg.days_before(1))
         inp = JobInputs(spark, folder, cfg, history=window)
+        if previous is not None:
+            inp.reuse_date_free(previous)
         reprice_run(inp, root, write_history=True, write_feed=False)
+        previous = inp
         day += dt.timedelta(days=1)
     decisions = spark.read.parquet(f"{root}/audit/decisions")
     return decisions.where(F.col("run_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(*BACKFILL_COLUMNS)

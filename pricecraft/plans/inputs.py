@@ -24,6 +24,17 @@ from pricecraft.sources.settings import read_settings_sheet, sheet_rows
 from pricecraft.sources.tables import Tables
 
 
+# Intermediates that depend on the tables and the configured countries but
+# not on the run date. A backfill builds them on its first day and reuses
+# them on every later day.
+DATE_FREE: tuple[str, ...] = (
+    "settings", "competitors", "ladders", "ladder_overrides", "brand_discounts", "discount_ranges",
+    "sell_through", "season_overrides", "margins", "undercut_targets", "group_rules", "manual_prices",
+    "products", "materials", "hierarchy", "live", "catalog", "catalog_styles", "style_settings",
+    "switches", "group_match",
+)
+
+
 class JobInputs:
     """Lazy intermediate tables of one run over one folder of tables."""
 
@@ -56,6 +67,15 @@ class JobInputs:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def reuse_date_free(self, other: "JobInputs") -> None:
+        """Take over the date-independent intermediates that ``other`` has
+        already built over the same tables and countries."""
+        if other.t.folder != self.t.folder or other.cfg.countries != self.cfg.countries:
+            return
+        for name in DATE_FREE:
+            if name in other.__dict__:
+                self.__dict__[name] = other.__dict__[name]
+
     # --- settings -----------------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:
