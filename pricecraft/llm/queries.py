@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecraft.llm import bpe, lines, neighbours, packing, passages, quality, sharding, simhash
+from pricecraft.llm.workspace import Workspace
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 GOOD = 2
@@ -79,7 +80,8 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizers: str | None
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's training batch, where a token is a byte of the text."""
     rows = table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_tokens"))
-    return packing.pack(rows, "doc_id", "n_tokens")
+    # stored, so that the texts are read once only
+    return packing.pack(Workspace(spark, "lengths").store(rows), "doc_id", "n_tokens")
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
