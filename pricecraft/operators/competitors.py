@@ -79,11 +79,13 @@ def latest_offers(offers: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"__o.{c}").alias(c) if c != "url" else F.col("url") for c in offers.columns])
 
 
-def plausible_offers(latest: DataFrame, own: DataFrame, prices: DataFrame, cfg: RunConfig) -> DataFrame:
+def plausible_offers(latest: DataFrame, prices: DataFrame, cfg: RunConfig) -> DataFrame:
     """Latest offers that are not ours with a price plausible against our base:
-    0.5 B < price <= 2 B, or min < price <= max without a base price."""
-    mine = own.where("is_own").select("url").distinct()
-    o = latest.join(mine, "url", "left_anti").withColumn("__style", norm("style"))
+    0.5 B < price <= 2 B, or min < price <= max without a base price.
+
+    Only the latest offer itself decides whether it is ours: an older listing of
+    ours on the same link does not hide a rival's."""
+    o = flag_own_shop(latest, cfg.own_shop_tokens).where("not is_own").withColumn("__style", norm("style"))
     p = prices.select(F.col("style").alias("__style"), "country_code", "base_price")
     o = o.join(p, ["__style", "country_code"], "left")
     b = F.col("base_price")

@@ -43,7 +43,9 @@ def price_review(publishable: DataFrame) -> DataFrame:
 
 
 def localize_prices(publishable: DataFrame, countries: tuple[tuple[str, str], ...], rates: DataFrame) -> DataFrame:
-    """Prices in CHF or GBP for those countries, else EUR, ending in .95."""
+    """Prices in CHF or GBP for those countries, else EUR, ending in .95.
+
+    A missing CHF or GBP rate is an error: the EUR amount would be a wrong price."""
     spark = publishable.sparkSession
     cc = spark.createDataFrame(
         [(c, ccy if ccy in ("CHF", "GBP") else "EUR") for c, ccy in countries], "country_code string, currency string"
@@ -52,7 +54,9 @@ def localize_prices(publishable: DataFrame, countries: tuple[tuple[str, str], ..
     out = publishable.join(F.broadcast(cc), "country_code", "left").withColumn(
         "currency", F.coalesce("currency", F.lit("EUR"))
     ).join(F.broadcast(r), "currency", "left")
-    local = ending_95(F.col("recom_price") * F.coalesce(F.col("rate"), F.lit(1.0)))
+    missing = F.raise_error(F.concat(F.lit("no exchange rate for "), F.col("currency"))).cast("double")
+    rate = F.coalesce(F.col("rate"), F.when(F.col("currency") == "EUR", F.lit(1.0)).otherwise(missing))
+    local = ending_95(F.col("recom_price") * rate)
     return out.withColumn("recom_price_local_currency", local).drop("rate")
 
 

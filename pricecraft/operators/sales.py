@@ -263,10 +263,11 @@ def stock_ratios(styles: DataFrame, stock: DataFrame, earlier: DataFrame, sold7:
 
 
 def latest_purchase_cost(costs: DataFrame) -> DataFrame:
-    """Last non-null unit cost per (country, style), rounded to 2 places."""
+    """Last non-null unit cost per (country, style), rounded to 2 places. Of
+    several costs with the last date, the highest counts."""
     rows = costs.where(F.col("unit_cost").isNotNull())
     return rows.groupBy("country_code", "style").agg(
-        round2(F.max_by("unit_cost", F.col("cost_date"))).alias("purchase_price"), F.max("cost_date").alias("cost_date")
+        round2(F.max_by("unit_cost", F.struct("cost_date", "unit_cost"))).alias("purchase_price"), F.max("cost_date").alias("cost_date")
     )
 
 

@@ -184,9 +184,17 @@ class JobInputs:
     def daily_sales(self) -> DataFrame:
         return self.keep(ex.daily_style_sales(self.t.order_headers, self.t.order_items, self.t.articles, self.cfg))
 
+    @cached_property
+    def recent_sales(self) -> DataFrame:
+        """Daily sales of the look-back window only; its start date reaches the scan."""
+        start = self.cfg.days_before(self.cfg.order_lookback_days)
+        return self.keep(
+            ex.daily_style_sales(self.t.order_headers, self.t.order_items, self.t.articles, self.cfg, max(start, self.cfg.order_history_start))
+        )
+
     @cached_property
     def pricing_daily(self) -> DataFrame:
-        return self.keep(sales.pricing_daily_sales(self.daily_sales, self.catalog_styles, self.cfg))
+        return self.keep(sales.pricing_daily_sales(self.recent_sales, self.catalog_styles, self.cfg))
 
     @cached_property
     def span(self):
@@ -261,13 +269,9 @@ class JobInputs:
     def latest_offers(self) -> DataFrame:
         return comp.latest_offers(self.offers_eur)
 
-    @cached_property
-    def own_flags(self) -> DataFrame:
-        return comp.flag_own_shop(self.offers, self.cfg.own_shop_tokens)
-
     @cached_property
     def plausible(self) -> DataFrame:
-        return comp.plausible_offers(self.latest_offers, self.own_flags, self.prices, self.cfg)
+        return comp.plausible_offers(self.latest_offers, self.prices, self.cfg)
 
     @cached_property
     def plausible_flagged(self) -> DataFrame:

@@ -272,10 +272,10 @@ def reprice_run(
     stored = stores.read_run_audit(inp.spark, audit_root, "decisions", cfg.run_date).drop("run_date")
     out = publishable_outputs(stored, inp)
     if write_history:
-        hist.write_history(hist.history_rows_from_decisions(stored, cfg.now), f"{root}/history")
+        hist.write_history(hist.history_rows_from_decisions(stored, cfg.run_timestamp), f"{root}/history")
     if write_feed:
         millis = int(cfg.now.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
         stores.write_feed(out["feed"], f"{root}/feed/{millis}")
-    dashboard = xp.pricing_dashboard(stored, inp.daily_sales, cfg.run_date, cfg.aggregate_dashboard_orders)
+    dashboard = xp.pricing_dashboard(stored, inp.recent_sales, cfg.run_date, cfg.aggregate_dashboard_orders)
     stores.write_feed(dashboard, f"{root}/dashboard/{cfg.run_date.isoformat()}", header=True)
     return {"decisions": stored, "dashboard": dashboard, **out}

@@ -9,6 +9,7 @@ use a fresh folder under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -334,11 +335,15 @@ def first_sale_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def _policy_grid(inp: JobInputs) -> DataFrame:
     """Catalog grid with the regime, hierarchy, ladder and season columns."""
+    return sales.season_window(_ladder_grid(inp), inp.season_overrides, inp.first_sales, inp.cfg)
+
+
+def _ladder_grid(inp: JobInputs) -> DataFrame:
+    """Catalog grid with the regime, hierarchy and ladder columns; reads no orders."""
     base = inp.style_settings.select("style", "product_name", "brand", "category").join(inp.hierarchy, "style", "left")
     grid = country_grid(base, inp.cfg.country_codes)
     g = policy.effective_category(grid, inp.undercut_targets, inp.stock, inp.cfg.low_stock_limit)
-    g = policy.resolve_ladder(g, inp.ladders, inp.ladder_overrides)
-    return sales.season_window(g, inp.season_overrides, inp.first_sales, inp.cfg)
+    return policy.resolve_ladder(g, inp.ladders, inp.ladder_overrides)
 
 
 def season_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +446,7 @@ def effective_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_ladder(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    g = _policy_grid(inp)
+    g = _ladder_grid(inp)
     return g.select(
         "style", "country_code", "ladder_category", F.col("ladder_source").alias("source"),
         "season_weeks", "level_1", "level_2", "level_3", "level_4", "level_5",
@@ -576,7 +581,7 @@ def price_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def pricing_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return xp.pricing_dashboard(_decisions(inp), inp.daily_sales, inp.cfg.run_date, inp.cfg.aggregate_dashboard_orders)
+    return xp.pricing_dashboard(_decisions(inp), inp.recent_sales, inp.cfg.run_date, inp.cfg.aggregate_dashboard_orders)
 
 
 def decision_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -624,14 +629,13 @@ AUDIT_SCHEMA = (
 
 def conform_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Conform history rows to the audit table schema and append them to a
-    managed table; returns the appended rows."""
+    managed table; returns the stored rows."""
     from pyspark.sql.types import StructType
 
     inp = _inputs(spark, folder)
     rows = hist.merge_history_rows(inp.t.price_history)
-    location = fresh_path(spark, "audit_table")
-    table = "pricing_audit_" + location.rsplit("-", 1)[-1]
-    return stores.append_to_table(rows, table, StructType.fromDDL(AUDIT_SCHEMA), location)
+    table = "pricing_audit_" + uuid.uuid4().hex[:12]
+    return stores.append_to_table(rows, table, StructType.fromDDL(AUDIT_SCHEMA))
 
 
 def top_styles_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 small rows built here (including nulls and text spellings of numbers)."""
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql.types import StructType
@@ -74,12 +73,11 @@ def test_conform_to_schema_reads_text_spellings(spark):
 
 def test_append_to_table_round_trip(spark):
     TARGET = _target()
-    folder = tempfile.mkdtemp(prefix="audit-table-")
     table = "audit_" + uuid.uuid4().hex[:8]
     first = spark.createDataFrame([("a", 1.5)], "style string, price double")
     second = spark.createDataFrame([("b", "2.5", "ignored")], "style string, price string, other string")
-    append_to_table(first, table, TARGET, f"{folder}/t")
-    append_to_table(second, table, TARGET, f"{folder}/t")
+    append_to_table(first, table, TARGET)
+    append_to_table(second, table, TARGET)
     back = sorted((r["style"], r["price"]) for r in spark.table(table).collect())
     assert back == [("a", 1.5), ("b", 2.5)]
     assert spark.table(table).schema == TARGET

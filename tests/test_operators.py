@@ -11,6 +11,7 @@ from pricecraft.functions.fuzzy import partial_token_score, token_set_score
 from pricecraft.operators import ads as ads_ops
 from pricecraft.operators import catalog as cat
 from pricecraft.operators import competitors as comp
+from pricecraft.operators import exports
 from pricecraft.operators import extracts as ex
 from pricecraft.operators import policy
 from pricecraft.operators import sales
@@ -66,12 +67,43 @@ def test_plausibility_window(spark):
         [(dt.date(2026, 11, 30), "DE", "b", "S1", "EUR", p, "x", f"u{p}", p) for p in (50.0, 50.01, 200.0, 200.01)],
         "scrape_date date, country_code string, brand string, style string, currency string, price double, seller string, url string, price_eur double",
     )
-    own = offers.withColumn("is_own", F.lit(False))
     prices = spark.createDataFrame([("s1", "DE", 100.0)], "style string, country_code string, base_price double")
-    kept = sorted(r.price_eur for r in comp.plausible_offers(offers, own, prices, CFG).collect())
+    kept = sorted(r.price_eur for r in comp.plausible_offers(offers, prices, CFG).collect())
     assert kept == [50.01, 200.0]
 
 
+def test_a_rival_stays_on_a_link_that_was_ours(spark):
+    ours, rival = CFG.own_shop_tokens[0], "rival shop"
+    offers = spark.createDataFrame(
+        [
+            (dt.date(2026, 11, 29), "DE", "b", "S1", "EUR", 90.0, ours, "u1", 90.0),
+            (dt.date(2026, 11, 30), "DE", "b", "S1", "EUR", 95.0, rival, "u1", 95.0),
+            (dt.date(2026, 11, 29), "DE", "b", "S1", "EUR", 91.0, rival, "u2", 91.0),
+            (dt.date(2026, 11, 30), "DE", "b", "S1", "EUR", 96.0, ours, "u2", 96.0),
+        ],
+        "scrape_date date, country_code string, brand string, style string, currency string, price double, seller string, url string, price_eur double",
+    )
+    prices = spark.createDataFrame([("s1", "DE", 100.0)], "style string, country_code string, base_price double")
+    kept = comp.plausible_offers(comp.latest_offers(offers), prices, CFG).collect()
+    assert [(r["url"], r["seller"]) for r in kept] == [("u1", rival)]
+
+
+def test_latest_cost_breaks_ties(spark):
+    day = dt.date(2026, 11, 1)
+    rows = [(day, "DE", "s", 10.0), (day, "DE", "s", 12.0), (dt.date(2026, 10, 1), "DE", "s", 99.0), (day, "DE", "s", None)]
+    costs = spark.createDataFrame(rows, "cost_date date, country_code string, style string, unit_cost double")
+    assert sales.latest_purchase_cost(costs).first()["purchase_price"] == 12.0
+
+
+def test_a_missing_rate_stops_local_prices(spark):
+    prices = spark.createDataFrame([("GB", "s", 50.0)], "country_code string, style string, recom_price double")
+    rates = spark.createDataFrame([("EUR", 1.0), ("GBP", 0.8)], "currency string, rate double")
+    local = exports.localize_prices(prices, CFG.countries, rates)
+    assert local.first()["recom_price_local_currency"] == 40.95
+    with pytest.raises(Exception, match="no exchange rate for GBP"):
+        exports.localize_prices(prices, CFG.countries, rates.where("currency = 'EUR'")).collect()
+
+
 def _daily(spark, rows):
     return spark.createDataFrame(
         [(d, "DE", "s1", q) for d, q in rows], "order_date date, country_code string, style string, quantity bigint"
