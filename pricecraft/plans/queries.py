@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecraft.config import RunConfig
+from pricecraft.functions import norm
 from pricecraft.operators import ads as ads_ops
 from pricecraft.operators import catalog as cat
 from pricecraft.operators import competitors as comp
@@ -688,3 +689,10 @@ def assign_switches(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     keys = inp.catalog.select("brand", "style").distinct()
     return cat.assign_switches(keys, inp.settings, inp.cfg.country_codes)
+
+
+def latest_purchase_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Last known unit purchase cost in EUR per country and style."""
+    costs = spark.read.parquet(f"{folder}/purchase_costs.parquet").where("not isnan(unit_cost)")
+    latest = sales.latest_purchase_cost(costs.withColumn("style", norm("style")))
+    return latest.select("country_code", "style", F.col("purchase_price").alias("unit_cost"))
