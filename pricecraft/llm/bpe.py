@@ -10,14 +10,16 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecraft.llm.workspace import Workspace
 
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PIECES = 500_000  # encodings that a worker remembers
+KNOWN_PIECES = 250_000  # encodings that a worker remembers
+KNOWN_PAIRS = 200_000  # pairs of tokens that a worker remembers
+CHARS_AT_ONCE = 1 << 20  # so many characters are held as pieces, or one text if longer
 NEVER = 1 << 62
 
 
@@ -72,7 +74,7 @@ class Vocabulary:
         """Whether BPE leaves these two tokens as they are when they meet: no merge
         across the border comes before those that use up its two sides. Of equal
         merges the left one comes first."""
-        if len(self.fits) > 4 * KNOWN_PIECES:
+        if len(self.fits) > KNOWN_PAIRS:
             self.fits.clear()
         fit, right_edge = True, self._edge(self.tokens[right], 0)
         for a, left_end in self._edge(self.tokens[left], 1):
@@ -144,10 +146,11 @@ class PieceEncoder:
         """The ids of each text, packed. New pieces are taken in order, so that
         each one keeps the prefix table as far as it agrees with the one before."""
         pieces = [self.split(t) for t in texts]
+        used = set().union(*pieces)
         if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
+            self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
         table = PrefixTable(self.vocabulary)
-        for piece in sorted(set().union(*pieces) - self.known.keys()):
+        for piece in sorted(used - self.known.keys()):
             data = piece.encode()
             rank = self.vocabulary.ranks.get(data)
             if rank is None:
@@ -171,7 +174,14 @@ def with_token_ids(docs: DataFrame, text: str, ranks: dict[bytes, int], ids: str
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(vocabulary)
         for batch in batches:
-            packed = encoder.encode(batch.to_pylist())
+            packed, part, size = [], [], 0
+            for text in batch:
+                part.append(text.as_py())
+                size += len(part[-1])
+                if size >= CHARS_AT_ONCE:
+                    packed += encoder.encode(part)
+                    part, size = [], 0
+            packed += encoder.encode(part)
             ends = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
@@ -182,12 +192,12 @@ def with_token_ids(docs: DataFrame, text: str, ranks: dict[bytes, int], ids: str
 def with_decoded_bytes(docs: DataFrame, ids: str, ranks: dict[bytes, int], data: str = "decoded") -> DataFrame:
     """Add the bytes that an array of token ids stands for. Null gives no bytes;
     an id that the vocabulary lacks is an error."""
-    tokens = {rank: token for token, rank in ranks.items()}
+    codes = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        codes[rank] = token.hex()
+    table = F.split(F.lit(" ".join(codes)), " ")  # a constant for the planner, read by position
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = tokens.__getitem__
-        for batch in batches:
-            yield pa.array([b"".join(map(token, x)) for x in batch.to_pylist()], pa.binary())
+    def code(i: Column) -> Column:
+        return F.coalesce(F.nullif(F.get(table, i), F.lit("")), F.raise_error(F.concat(F.lit("no token has the id "), i)))
 
-    return docs.withColumn(data, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
+    return docs.withColumn(data, F.coalesce(F.unhex(F.array_join(F.transform(ids, code), "")), F.lit(b"")))
