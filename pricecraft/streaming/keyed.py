@@ -1,10 +1,12 @@
 """A keyed table kept up to date by a streaming query.
 
-Each micro-batch writes a complete new version of the table, built from the
-last committed version and the batch, into ``v=<batch id>``. A version
-counts once its ``_SUCCESS`` marker exists. When a query restarts, Spark
-replays the uncommitted batch with the same id, which rebuilds the same
-version from the same predecessor: no row is lost or counted twice.
+Each micro-batch writes only its own rows, reduced to one for each key, into
+``v=<batch id>``. Reading puts the batches together and reduces them again.
+Every so many batches, everything up to there is also written as one full copy
+(``full=<batch id>``), so that reads stay short. A folder counts once its
+``_SUCCESS`` marker exists. When a query restarts, Spark replays the uncommitted
+batch with the same id, which replaces its folder: no row is lost or counted
+twice.
 """
 
 from __future__ import annotations
@@ -15,46 +17,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecraft.session import list_folder, path_exists
 
-VERSION_PREFIX = "v="
+BATCH_PREFIX = "v="
+FULL_PREFIX = "full="
 
 
-class VersionedKeyedTable:
-    def __init__(self, spark: SparkSession, path: str):
+class KeyedStreamTable:
+    """``reduce`` leaves one row for each key. It keeps the columns, and reducing
+    parts first gives the same rows as reducing everything at once."""
+
+    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame], full_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{version:012d}"
-
-    def committed_versions(self) -> list[int]:
-        out = []
-        for name in list_folder(self.spark, self.path):
-            if name.startswith(VERSION_PREFIX) and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self._dir(v))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._dir(version))
-
-    def batch_writer(self, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        """A ``foreachBatch`` function that merges each batch into the table."""
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            previous_version = self.latest_version(before=batch_id)
-            previous = None if previous_version is None else self.read(previous_version)
-            self.write(merge(previous, batch), batch_id)
-
-        return write_batch
+        self.reduce = reduce
+        self.full_every = full_every
+
+    def _folder(self, prefix: str, batch_id: int) -> str:
+        return f"{self.path}/{prefix}{batch_id:012d}"
+
+    def _committed(self, prefix: str) -> list[int]:
+        names = [n for n in list_folder(self.spark, self.path) if n.startswith(prefix)]
+        return sorted(int(n[len(prefix) :]) for n in names if path_exists(self.spark, f"{self.path}/{n}/_SUCCESS"))
+
+    def read(self, full_before: int | None = None) -> DataFrame | None:
+        """The table after its last batch, or None before the first one.
+        ``full_before`` leaves out full copies from that batch on."""
+        full = [i for i in self._committed(FULL_PREFIX) if full_before is None or i < full_before][-1:]
+        folders = [self._folder(FULL_PREFIX, i) for i in full]
+        folders += [self._folder(BATCH_PREFIX, i) for i in self._committed(BATCH_PREFIX) if not full or i > full[0]]
+        return self.reduce(self.spark.read.parquet(*folders)) if folders else None
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.reduce(rows).write.mode("overwrite").parquet(self._folder(BATCH_PREFIX, batch_id))
+        if (batch_id + 1) % self.full_every == 0:
+            self.read(full_before=batch_id).write.mode("overwrite").parquet(self._folder(FULL_PREFIX, batch_id))
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:

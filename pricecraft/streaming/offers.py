@@ -8,20 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecraft.config import RunConfig
 from pricecraft.operators import competitors as comp
 from pricecraft.operators import extracts as ex
-from pricecraft.streaming.keyed import VersionedKeyedTable, stream_source_path
-
-
-def latest_offer_merge(rates: DataFrame, cfg: RunConfig):
-    """Merge function: the batch's offers in EUR joined with the table, then
-    the latest row per link. Older late rows never replace a newer row."""
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        offers = ex.competitor_offers(batch, cfg)
-        eur = comp.offers_in_eur(offers, cfg.countries, rates, cfg.offers_in_row_currency)
-        both = eur if previous is None else previous.select(*eur.columns).unionByName(eur)
-        return comp.latest_offers(both)
-
-    return merge
+from pricecraft.streaming.keyed import KeyedStreamTable, stream_source_path
 
 
 def run_latest_offers_stream(
@@ -33,15 +20,19 @@ def run_latest_offers_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every offer file available under ``source`` and return the
-    keyed table. Rerunning with the same ``root`` resumes from its checkpoint."""
+    keyed table. An older late row never replaces a newer one. Rerunning with the same ``root`` resumes from its checkpoint."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(spark, source))
-    table = VersionedKeyedTable(spark, f"{root}/table")
+    table = KeyedStreamTable(spark, f"{root}/table", comp.latest_offers)
+
+    def in_eur(batch: DataFrame) -> DataFrame:
+        return comp.offers_in_eur(ex.competitor_offers(batch, cfg), cfg.countries, rates, cfg.offers_in_row_currency)
+
     query = (
-        stream.writeStream.foreachBatch(table.batch_writer(latest_offer_merge(rates, cfg)))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: table.write_batch(in_eur(batch), batch_id))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -49,5 +40,5 @@ def run_latest_offers_stream(
     query.awaitTermination()
     result = table.read()
     if result is None:
-        return comp.latest_offers(comp.offers_in_eur(ex.competitor_offers(spark.read.schema(schema).parquet(source).limit(0), cfg), cfg.countries, rates))
+        return comp.latest_offers(in_eur(spark.read.schema(schema).parquet(source).limit(0)))
     return result

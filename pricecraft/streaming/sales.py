@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 
 from pricecraft.config import RunConfig
 from pricecraft.operators import extracts as ex
-from pricecraft.streaming.keyed import VersionedKeyedTable, stream_source_path
+from pricecraft.streaming.keyed import KeyedStreamTable, stream_source_path
 
 KEY = ["order_date", "country_code", "style"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def daily_sales_merge(headers: DataFrame, articles: DataFrame, cfg: RunConfig):
-    """Merge function: the batch's new distinct items as daily totals, added
-    to the table's totals."""
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        totals = ex.daily_style_sales(headers, batch, articles, cfg)
-        both = totals if previous is None else previous.select(*KEY, "quantity").unionByName(totals)
-        return both.groupBy(*KEY).agg(F.sum("quantity").cast("long").alias("quantity"))
-
-    return merge
+def summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*KEY).agg(F.sum("quantity").cast("long").alias("quantity"))
 
 
 def run_daily_sales_stream(
@@ -46,9 +38,13 @@ def run_daily_sales_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     items = reader.parquet(stream_source_path(spark, source)).dropDuplicates()
-    table = VersionedKeyedTable(spark, f"{root}/table")
+    table = KeyedStreamTable(spark, f"{root}/table", summed)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(ex.daily_style_sales(headers, batch, articles, cfg), batch_id)
+
     query = (
-        items.writeStream.foreachBatch(table.batch_writer(daily_sales_merge(headers, articles, cfg)))
+        items.writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)

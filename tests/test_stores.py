@@ -15,6 +15,7 @@ from pricecraft.operators import extracts as ex
 from pricecraft.sources import history as hist
 from pricecraft.sources import stores
 from pricecraft.sources.tables import Tables
+from pricecraft.streaming.keyed import KeyedStreamTable
 from pricecraft.streaming.offers import run_latest_offers_stream
 from pricecraft.streaming.sales import run_daily_sales_stream
 
@@ -122,3 +123,16 @@ def test_daily_sales_stream_restarts_without_double_counting(spark):
     got = run_daily_sales_stream(spark, folder, t.order_headers, t.articles, CFG, root, max_files_per_trigger=1)
     expect = ex.daily_style_sales(t.order_headers, t.order_items, t.articles, CFG)
     assert _rows(got) == _rows(expect.select(*got.columns))
+
+
+def test_stream_table_writes_only_the_batch_and_survives_replays(spark):
+    root = _fresh()
+    table = KeyedStreamTable(spark, root, lambda d: d.groupBy("k").agg(F.sum("n").alias("n")), full_every=2)
+    assert table.read() is None
+    batches = [[("a", 1), ("a", 2), ("b", 5)], [("a", 10)], [("c", 7)], [("b", 1)]]
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # the second time stands for a replay after a restart
+            table.write_batch(spark.createDataFrame(rows, "k string, n long"), i)
+    assert {r["k"]: r["n"] for r in table.read().collect()} == {"a": 13, "b": 6, "c": 7}
+    assert spark.read.parquet(f"{root}/v=000000000001").count() == 1
+    assert {r["k"]: r["n"] for r in spark.read.parquet(f"{root}/full=000000000001").collect()} == {"a": 13, "b": 5}
