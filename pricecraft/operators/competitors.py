@@ -96,6 +96,13 @@ def plausible_offers(latest: DataFrame, prices: DataFrame, cfg: RunConfig) -> Da
     return o.where(keep).select(*latest.columns, "base_price")
 
 
+def offers_with_product(offers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Offers on catalog styles, with the product name; styles are compared in
+    lower case without outer spaces."""
+    names = catalog.select("style", "product_name").distinct()
+    return offers.withColumn("style", norm("style")).join(names, "style")
+
+
 def competitor_summary(offers: DataFrame, key: str = "style", stock_signals: bool = True) -> DataFrame:
     """Counts and aligned lists per (key, country): all offers and important
     offers, ordered by link.

@@ -145,7 +145,7 @@ def build_features(inp: JobInputs, costs: DataFrame | None = None) -> DataFrame:
     g = comp.attach_competitors(g, inp.style_competitors, "style", "__style")
     if cfg.product_competitors:
         product_summary = comp.competitor_summary(
-            inp.plausible_flagged.join(inp.catalog.select("style", "product_name").distinct(), "style", "inner"),
+            comp.offers_with_product(inp.plausible_flagged, inp.catalog),
             "product_name",
             cfg.use_offer_stock_signals,
         )

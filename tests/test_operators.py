@@ -88,6 +88,13 @@ def test_a_rival_stays_on_a_link_that_was_ours(spark):
     assert [(r["url"], r["seller"]) for r in kept] == [("u1", rival)]
 
 
+def test_offers_find_their_product_whatever_the_case(spark):
+    offers = spark.createDataFrame([(" AB-1 ", "u1"), ("zz", "u2")], "style string, url string")
+    catalog = spark.createDataFrame([("ab-1", "runner"), ("ab-1", "runner")], "style string, product_name string")
+    found = comp.offers_with_product(offers, catalog).collect()
+    assert [(r["style"], r["url"], r["product_name"]) for r in found] == [("ab-1", "u1", "runner")]
+
+
 def test_latest_cost_breaks_ties(spark):
     day = dt.date(2026, 11, 1)
     rows = [(day, "DE", "s", 10.0), (day, "DE", "s", 12.0), (dt.date(2026, 10, 1), "DE", "s", 99.0), (day, "DE", "s", None)]
