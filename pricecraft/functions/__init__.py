@@ -4,28 +4,22 @@ from pricecraft.functions.maths import (
     INF,
     is_finite,
     nan_to_null,
-    null_guarded_max,
-    null_guarded_min,
     ratio_inf_on_zero,
     ratio_or_zero,
     ratio_zero_is_zero,
     round2,
     round_to,
-    strict_max,
-    strict_min,
 )
 from pricecraft.functions.ordering import (
     first_by,
     keep_first_row,
     keep_last_row,
     last_by,
-    pick_by_window,
     top_k_per_group,
 )
 from pricecraft.functions.text import (
     blank_to_null,
     decimal_comma_number,
-    last_chars_upper,
     norm,
     strip_ws,
     to_number,
@@ -41,19 +35,13 @@ __all__ = [
     "keep_first_row",
     "keep_last_row",
     "last_by",
-    "last_chars_upper",
     "nan_to_null",
     "norm",
-    "null_guarded_max",
-    "null_guarded_min",
-    "pick_by_window",
     "ratio_inf_on_zero",
     "ratio_or_zero",
     "ratio_zero_is_zero",
     "round2",
     "round_to",
-    "strict_max",
-    "strict_min",
     "strip_ws",
     "to_number",
     "to_whole_number",

@@ -56,23 +56,3 @@ def nan_to_null(c: str | Column) -> Column:
 def is_finite(c: str | Column) -> Column:
     col = _c(c)
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(INF))
-
-
-def null_guarded_max(a: Column, b: Column) -> Column:
-    """max(a, b) that stays null when ``a`` is null; a null ``b`` is ignored."""
-    return F.when(a.isNull(), F.lit(None).cast("double")).when(b.isNull(), a).otherwise(F.greatest(a, b))
-
-
-def null_guarded_min(a: Column, b: Column) -> Column:
-    """min(a, b) that stays null when ``a`` is null; a null ``b`` is ignored."""
-    return F.when(a.isNull(), F.lit(None).cast("double")).when(b.isNull(), a).otherwise(F.least(a, b))
-
-
-def strict_max(a: Column, b: Column) -> Column:
-    """max(a, b), null when either side is null."""
-    return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(a, b))
-
-
-def strict_min(a: Column, b: Column) -> Column:
-    """min(a, b), null when either side is null."""
-    return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(F.least(a, b))

@@ -59,12 +59,6 @@ def last_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n
     return _unpack(out, keys, rest).select(*cols)
 
 
-def pick_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key by ``row_number`` over ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-
-
 def keep_last_row(df: DataFrame, keys: Sequence[str], row_col: str = "row_no") -> DataFrame:
     """Per key, the sheet row with the greatest row number."""
     return last_by(df, keys, [row_col])

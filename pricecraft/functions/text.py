@@ -50,8 +50,3 @@ def decimal_comma_number(c: Column | str) -> Column:
     """A number written with a decimal comma ('279,5')."""
     col = F.col(c) if isinstance(c, str) else c
     return to_number(F.regexp_replace(col, ",", "."))
-
-
-def last_chars_upper(c: Column | str, n: int = 2) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.right(col, F.lit(n)))

@@ -99,7 +99,8 @@ def pricing_dashboard(decisions: DataFrame, daily_sales: DataFrame, run_date: dt
     """Rounded decision columns with the units sold on the run date.
 
     With ``aggregate`` the run date's sales are summed per (style, country)
-    first, so each decision appears once; otherwise each day row repeats it.
+    first, so each decision appears once; otherwise each row of ``daily_sales``,
+    such as a single order line, repeats it.
     """
     day = daily_sales.where(F.col("order_date") == F.lit(run_date).cast("date"))
     if aggregate:

@@ -192,6 +192,13 @@ class JobInputs:
             ex.daily_style_sales(self.t.order_headers, self.t.order_items, self.t.articles, self.cfg, max(start, self.cfg.order_history_start))
         )
 
+    @property
+    def dashboard_sales(self) -> DataFrame:
+        """Sales for the dashboard: daily totals, or the run date's single order lines."""
+        if self.cfg.aggregate_dashboard_orders:
+            return self.recent_sales
+        return self.order_lines(self.cfg.run_date, self.cfg.run_date)
+
     @cached_property
     def pricing_daily(self) -> DataFrame:
         return self.keep(sales.pricing_daily_sales(self.recent_sales, self.catalog_styles, self.cfg))
@@ -303,9 +310,6 @@ class JobInputs:
     def empty_costs(self) -> DataFrame:
         return self.spark.createDataFrame([], "country_code string, style string, purchase_price double, cost_date date")
 
-    def countries_frame(self) -> DataFrame:
-        return self.spark.createDataFrame(list(self.cfg.countries), "country_code string, currency string")
-
 
 def country_grid(styles: DataFrame, countries: tuple[str, ...]) -> DataFrame:
     """Every style times every configured country, generated per row (no join)."""

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,9 +159,9 @@ def build_features(inp: JobInputs, costs: DataFrame | None = None) -> DataFrame:
 def stored_features(inp: JobInputs) -> DataFrame:
     """The feature table of this run, built once and kept in the shared
     folder under a signature of the inputs (table files, their sizes and
-    modification times, and the run configuration). Every report of the run
-    reads the stored table instead of rebuilding the plan; changed inputs
-    give a new signature and a fresh build."""
+    modification times, the run configuration and the library's code). Every
+    report of the run reads the stored table instead of rebuilding the plan;
+    changed inputs or rules give a new signature and a fresh build."""
     path = f"{shared_folder(inp.spark)}/features/{input_signature(inp)}"
     if not path_exists(inp.spark, f"{path}/_SUCCESS"):
         build_features(inp).write.mode("overwrite").parquet(path)
@@ -179,11 +180,21 @@ def stored_decisions(inp: JobInputs) -> DataFrame:
     return inp.spark.read.parquet(path)
 
 
+def code_digest() -> str:
+    """Changes with any rule, so that no decision of an older rule is reused."""
+    digest = hashlib.sha256()
+    for package in ("functions", "operators", "plans", "sources"):
+        for file in sorted(files(f"pricecraft.{package}").iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.read_bytes())
+    return digest.hexdigest()
+
+
 def input_signature(inp: JobInputs) -> str:
     spark = inp.spark
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [repr(inp.cfg)]
+    parts = [code_digest(), repr(inp.cfg)]
     for name in TABLE_NAMES:
         hpath = jvm.org.apache.hadoop.fs.Path(inp.t.path(name))
         fs = hpath.getFileSystem(conf)
@@ -276,6 +287,6 @@ def reprice_run(
     if write_feed:
         millis = int(cfg.now.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
         stores.write_feed(out["feed"], f"{root}/feed/{millis}")
-    dashboard = xp.pricing_dashboard(stored, inp.recent_sales, cfg.run_date, cfg.aggregate_dashboard_orders)
+    dashboard = xp.pricing_dashboard(stored, inp.dashboard_sales, cfg.run_date, cfg.aggregate_dashboard_orders)
     stores.write_feed(dashboard, f"{root}/dashboard/{cfg.run_date.isoformat()}", header=True)
     return {"decisions": stored, "dashboard": dashboard, **out}

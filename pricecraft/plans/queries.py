@@ -582,7 +582,7 @@ def price_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def pricing_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return xp.pricing_dashboard(_decisions(inp), inp.recent_sales, inp.cfg.run_date, inp.cfg.aggregate_dashboard_orders)
+    return xp.pricing_dashboard(_decisions(inp), inp.dashboard_sales, inp.cfg.run_date, inp.cfg.aggregate_dashboard_orders)
 
 
 def decision_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,11 +69,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def store_path(spark: SparkSession, name: str) -> str:
-    """Folder of a named store (history, catalog versions, feeds...)."""
-    return f"{shared_folder(spark)}/{name}"
-
-
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A folder nobody has used yet, for one run's output."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -95,11 +89,3 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
