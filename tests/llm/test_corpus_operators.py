@@ -205,6 +205,16 @@ def test_token_ids_match_the_public_encoder(docs, ranks):
         assert bytes(r["decoded"]).decode() == (r["text"] or "")
 
 
+def test_decoding_knows_nulls_and_refuses_unknown_ids(spark, ranks):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [ranks[b"a"], ranks[b"b"]])], "doc_id long, ids array<int>")
+    decoded = {r["doc_id"]: bytes(r["decoded"]) for r in bpe.with_decoded_bytes(rows, "ids", ranks).collect()}
+    assert decoded == {1: b"", 2: b"", 3: b"ab"}
+    for unknown in (-1, max(ranks.values()) + 1):
+        odd = spark.createDataFrame([([unknown],)], "ids array<int>")
+        with pytest.raises(Exception, match="no token has the id"):
+            bpe.with_decoded_bytes(odd, "ids", ranks).collect()
+
+
 def test_prefix_tables_follow_edits(ranks):
     vocabulary = bpe.Vocabulary(ranks)
     rng = random.Random(4)
