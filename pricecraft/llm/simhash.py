@@ -129,7 +129,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, work: Workspace) -
 
 def _forest(members: np.ndarray, others: np.ndarray, max_distance: int) -> list[dict[str, int]]:
     """Links that connect whatever lies within reach across two blocks."""
-    near = np.bitwise_count(np.asarray(members)[:, None] ^ np.asarray(others)[None, :]) <= max_distance
+    # unsigned, as bitwise_count takes the absolute value of a negative number
+    rows, columns = (np.asarray(x, dtype=np.int64).view(np.uint64) for x in (members, others))
+    near = np.bitwise_count(rows[:, None] ^ columns[None, :]) <= max_distance
     parent: dict[int, int] = {}
 
     def top(x: int) -> int:

@@ -101,6 +101,17 @@ def test_links_connect_all_fingerprints_within_reach(spark, distance, monkeypatc
     assert {b: roots.get(b, b) for b in signed} == group
 
 
+def test_links_count_the_sign_bit_once(spark):
+    rng = random.Random(63)
+    pairs = set()
+    for others in ([0], [31], [40], [5, 50], [32, 62]):
+        low = rng.getrandbits(63)
+        pairs.add((low, (low ^ sum(1 << b for b in others)) - (1 << 63)))
+    work = simhash.Workspace(spark, "links")
+    links = simhash.fingerprint_links(spark.createDataFrame([(b,) for pair in pairs for b in pair], "fingerprint long"), 3, work)
+    assert {(max(r), min(r)) for r in links.collect() if r["a"] != r["b"]} == pairs
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((900, 32)).astype(np.float32)
