@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from pricecraft.llm.workspace import Workspace, other_columns, restored
 
 # A unit ends with its line, or within a line after a sentence.
-UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
-SOLID_WORDS = 5  # shorter units repeat by chance; they count for no passage
+UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|[。！？｡]|(?=\n)|\Z)")
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+SOLID_WORDS = 5  # what is shorter repeats by chance
 
 
 def units(text: str) -> list[tuple[int, int, list[str]]]:
@@ -24,21 +28,65 @@ def units(text: str) -> list[tuple[int, int, list[str]]]:
     return [u for u in found if u[2]]
 
 
+def word_count(words: list[str]) -> int:
+    """The number of words, where each character of a script without spaces is one."""
+    return len(words) if all(map(str.isascii, words)) else sum(max(1, len(UNSPACED.findall(w))) for w in words)
+
+
+def groups(text: str, pieces: list[tuple[int, int, list[str]]], sizes: list[int], least_words: int) -> tuple[set, list]:
+    """Units that are compared together, as pairs of the first and the last one.
+
+    First, the whole lines and paragraphs that are solid but hold less than
+    ``least_words``. Second, in order, all groups of several units: those among the
+    first, and each short unit with the fewest before or after it that make it solid.
+    """
+    if not pieces:
+        return set(), []
+    before = [0, *accumulate(sizes)]
+    breaks = [2, *(text.count("\n", a[1], b[0]) for a, b in pairwise(pieces)), 2]
+    whole = set()
+    for level in (1, 2):  # a line break, a blank line
+        edges = [i for i, n in enumerate(breaks) if n >= level]
+        whole |= {(a, b - 1) for a, b in pairwise(edges) if SOLID_WORDS <= before[b] - before[a] < least_words}
+    several = {g for g in whole if g[0] < g[1]}
+    for i, size in enumerate(sizes):
+        if size < SOLID_WORDS:
+            if before[i] + SOLID_WORDS <= before[-1]:
+                several.add((i, bisect_left(before, before[i] + SOLID_WORDS) - 1))
+            if before[i + 1] >= SOLID_WORDS:
+                several.add((bisect_right(before, before[i + 1] - SOLID_WORDS) - 1, i))
+    return whole, sorted(several)
+
+
+def digests(text: str, least_words: int) -> np.ndarray:
+    """A digest of each unit, then of each group of several units."""
+    pieces = units(text)
+    lines = [" ".join(u[2]) for u in pieces]
+    _, several = groups(text, pieces, [word_count(u[2]) for u in pieces], least_words)
+    joined = ("\n".join(lines[a : b + 1]) for a, b in several)
+    return np.array([xxhash.xxh64_intdigest(x) for x in chain(lines, joined)], dtype=np.uint64).view(np.int64)
+
+
 def repeated_runs(text: str, repeated: np.ndarray, least_words: int) -> list[tuple[int, int]]:
-    """Spans of adjacent repeated units that hold enough words together."""
-    runs, start, end, words, last = [], 0, 0, 0, -2
+    """Spans of the repeated passages, where ``repeated`` numbers the digests that
+    occur earlier."""
     pieces = units(text)
-    for i in [*sorted(map(int, repeated)), len(pieces) + 1]:
-        if i != last + 1:
-            if words >= least_words:
-                runs.append((start, end))
-            words = 0
-            start = pieces[i][0] if i < len(pieces) else 0
-        if i < len(pieces):
-            end = pieces[i][1]
-            words += len(pieces[i][2]) if len(pieces[i][2]) >= SOLID_WORDS else 0
-        last = i
-    return runs
+    sizes = [word_count(u[2]) for u in pieces]
+    whole, several = groups(text, pieces, sizes, least_words)
+    again = sorted(int(i) for i in repeated if i < len(pieces))
+    together = {several[i - len(pieces)] for i in repeated if i >= len(pieces)}
+    counted = {i for i in again if sizes[i] >= SOLID_WORDS}.union(*(range(a, b + 1) for a, b in together))
+    alone = whole & (together | {(i, i) for i in again})
+    gone = set().union(*(range(a, b + 1) for a, b in alone))
+    for run in adjacent(again):
+        if sum(sizes[i] for i in run if i in counted) >= least_words:
+            gone.update(run)
+    return [(pieces[run[0]][0], pieces[run[-1]][1]) for run in adjacent(sorted(gone.intersection(again)))]
+
+
+def adjacent(numbers: list[int]) -> list[list[int]]:
+    """Sorted numbers, cut wherever one is missing."""
+    return [[n for _, n in run] for _, run in groupby(enumerate(numbers), lambda x: x[1] - x[0])]
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_words: int = 15) -> DataFrame:
@@ -46,9 +94,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_w
 
     Lines are cut into sentences, which are compared by the digest of their words in
     lower case. The earliest occurrence of each, by id and position, stays. Adjacent
-    repeated units form a passage; it goes if its units of five words or more hold
-    ``least_words`` together, so short phrases that recur by chance stay. A shared
-    passage that starts or ends within a sentence keeps that sentence.
+    repeated units form a passage; it goes if it holds ``least_words``. A whole line or
+    paragraph that repeats goes from five words on. Units of fewer words count where
+    they repeat together with those beside them, so short phrases that recur by chance
+    stay. In scripts without spaces each character counts as a word. A shared passage
+    that starts or ends within a sentence keeps that sentence.
 
     Every document stays, with its columns and what is left of its text. ``removed``
     (array of ``start`` and ``end``) gives the spans that went, in characters of the
@@ -58,13 +108,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_w
     work = Workspace(docs.sparkSession, "passages")
 
     @F.pandas_udf("array<long>")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            found = ([xxhash.xxh64_intdigest(" ".join(u[2])) for u in units(t)] for t in batch)
-            yield pd.Series([np.array(d, dtype=np.uint64).view(np.int64) for d in found])
+            yield pd.Series([digests(t, least_words) for t in batch])
 
     whole = F.coalesce(F.col(text), F.lit(""))
-    hashed = work.store(docs.select(F.col(id_column).alias("id"), digests(whole).alias("digests")))
+    hashed = work.store(docs.select(F.col(id_column).alias("id"), hashes(whole).alias("digests")))
     occurrences = hashed.select("id", F.posexplode("digests").alias("unit", "digest"))
     first = occurrences.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.max(F.struct("id", "unit")).alias("last"))
     first = work.store(first.where("first <> last").drop("last"))

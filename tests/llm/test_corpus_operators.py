@@ -284,6 +284,20 @@ def test_repeated_passages_go_but_the_earliest(spark):
     assert (got[3]["text"], got[4]["text"], got[5]["text"]) == (None, "", texts[5])
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    menu = "\n".join(f"{a} {b}" for a, b in zip(WORDS[:20], WORDS[20:40], strict=True))
+    line, address = "Sign up for our weekly letter", "Mill Lane 4\nOld Town\nNorthshire"
+    chinese = "春天来了花园里的树都开花了孩子们在草地上玩"
+    mixed = "\n".join(menu.split("\n")[::-1])  # the same short lines, but never the same neighbours
+    texts = [f"{menu}\nfirst one", f"{line}\nsecond one", f"{address}\n\nthird one", f"{chinese}。第四", mixed]
+    texts += [f"own start\n{menu}\nown end", f"own start\n{line}\nown end", f"own start\n\n{address}\n\nown end", f"自己的{chinese[:3]}。{chinese}。完"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(df, "doc_id", "text").collect()}
+    assert [got[i] for i in range(5)] == texts[:5]
+    assert [got[i].split() for i in (5, 6, 7)] == [["own", "start", "own", "end"]] * 3
+    assert got[8] == f"自己的{chinese[:3]}。完"
+
+
 def test_grades_of_held_out_documents(spark):
     rng = random.Random(10)
     rows, ratings = [], []
