@@ -103,7 +103,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_w
     Every document stays, with its columns and what is left of its text. ``removed``
     (array of ``start`` and ``end``) gives the spans that went, in characters of the
     original text; a column of this name is replaced. Null texts stay null with no
-    spans. Rows with one id are one document: each loses what the others lose.
+    spans. Rows that are equal in id and text count as one document and stay repeated.
     """
     work = Workspace(docs.sparkSession, "passages")
 
@@ -113,16 +113,17 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_w
             yield pd.Series([digests(t, least_words) for t in batch])
 
     whole = F.coalesce(F.col(text), F.lit(""))
-    hashed = work.store(docs.select(F.col(id_column).alias("id"), hashes(whole).alias("digests")))
-    occurrences = hashed.select("id", F.posexplode("digests").alias("unit", "digest"))
-    first = occurrences.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.max(F.struct("id", "unit")).alias("last"))
+    hashed = work.store(docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), hashes(whole).alias("digests")))
+    occurrences = hashed.select("id", "text_hash", F.posexplode("digests").alias("unit", "digest"))
+    place = F.struct("id", "text_hash", "unit")
+    first = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = work.store(first.where("first <> last").drop("last"))
     repeats = work.store(
         occurrences.join(first, "digest")
-        .where(F.struct("id", "unit") != F.col("first"))
-        .groupBy("id")
+        .where(~place.eqNullSafe(F.col("first")))
+        .groupBy("id", "text_hash")
         .agg(F.collect_set("unit").alias("_units"))
-        .withColumnRenamed("id", "_id")
+        .withColumnsRenamed({"id": "_id", "text_hash": "_hash"})
     )
     work.drop(hashed, first)
 
@@ -138,7 +139,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_w
 
     columns = [c for c in docs.columns if c != "removed"]
     carried = docs.select(other_columns(docs, id_column, text).alias("_row"), F.col(id_column).alias("_own"), F.col(text).alias("_text"))
-    joined = carried.join(repeats, F.col("_own").eqNullSafe(F.col("_id")), "left")
+    same = F.col("_own").eqNullSafe(F.col("_id")) & (F.xxhash64("_text") == F.col("_hash"))
+    joined = carried.join(repeats, same, "left")
     done = joined.select("_row", "_own", "_text", cut(F.coalesce("_text", F.lit("")), "_units").alias("_cut"))
     done = done.withColumn("_left", F.when(F.col("_text").isNotNull(), F.col("_cut.text")))
     return done.select(*restored(done, columns, "_row", **{id_column: "_own", text: "_left"}), F.col("_cut.removed").alias("removed"))

@@ -57,28 +57,40 @@ def near_groups(docs: DataFrame, id_column: str, text: str, max_distance: int =
     """
     work = Workspace(docs.sparkSession, "simhash")
     bits = work.store(with_fingerprint(docs.select(id_column, text), text, shingle_words).select(id_column, "fingerprint"))
-    distinct = work.store(bits.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")))
+    groups = least_of_groups(bits.groupBy("fingerprint").agg(F.min(id_column).alias("first")), max_distance, work)
+    return bits.join(groups, "fingerprint").select(id_column, "fingerprint", F.col("least").alias("component_id"))
+
+
+def least_of_groups(firsts: DataFrame, max_distance: int, work: Workspace) -> DataFrame:
+    """For each ``fingerprint``, the ``least`` value of ``first`` in its group."""
+    distinct = work.store(firsts)
     roots = connected(fingerprint_links(distinct, max_distance, work), work)
     grouped = work.store(
         distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-            "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("group_root")
+            "fingerprint", "first", F.coalesce("root", "fingerprint").alias("group_root")
         )
     )
-    smallest = work.store(grouped.groupBy("group_root").agg(F.min("first_id").alias("component_id")))
-    groups = work.store(grouped.join(smallest, "group_root").select("fingerprint", "component_id"))
+    smallest = work.store(grouped.groupBy("group_root").agg(F.min("first").alias("least")))
+    groups = work.store(grouped.join(smallest, "group_root").select("fingerprint", "least"))
     work.drop(distinct, roots, grouped, smallest)
-    return bits.join(groups, "fingerprint").select(id_column, "fingerprint", "component_id")
+    return groups
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str, text: str, max_distance: int = 3, shingle_words: int = 3) -> DataFrame:
     """The documents without near copies: of each group, the smallest id stays.
 
-    Rows with the same id are copies too, so one of them stays. Columns are kept.
+    Documents are told apart by id and text, so those without an id, or with one that
+    others have too, go only if they are copies. Columns are kept.
     """
-    groups = near_groups(docs, id_column, text, max_distance, shingle_words)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_kept")).distinct()
-    order = Window.partitionBy(id_column).orderBy(id_column)
-    joined = docs.join(kept, F.col(id_column).eqNullSafe(F.col("_kept")), "left_semi")
+    work = Workspace(docs.sparkSession, "simhash")
+    own = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
+    bits = with_fingerprint(docs.select(own.alias("own"), F.col(text).alias("text")), "text", shingle_words)
+    groups = least_of_groups(bits.groupBy("fingerprint").agg(F.min("own").alias("first")), max_distance, work)
+    kept = groups.select(F.col("least.id").alias("_kept"), F.col("least.text_hash").alias("_kept_hash")).distinct()
+    marked = docs.withColumn("_text_hash", F.xxhash64(text))
+    same = F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_hash"))
+    order = Window.partitionBy(id_column, "_text_hash").orderBy("_text_hash")
+    joined = marked.join(kept, same, "left_semi")
     return joined.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").select(*docs.columns)
 
 

@@ -298,6 +298,21 @@ def test_repeated_passages_of_short_lines_go(spark):
     assert got[8] == f"自己的{chinese[:3]}。完"
 
 
+def test_documents_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(12)
+    own = [". ".join(words(rng, 8) for _ in range(4)) for _ in range(5)]
+    shared = ". ".join(words(rng, 8) for _ in range(4))
+    rows = [(None, own[0]), (None, own[1]), (None, own[1]), (7, own[2]), (7, own[3]), (8, own[3])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert {tuple(r) for r in kept.collect()} == {(None, own[0]), (None, own[1]), (7, own[2]), (7, own[3])}
+    assert kept.count() == 4
+    for reused in (None, 7):
+        rows = [(-1 if reused else None, f"{shared}."), (reused, f"{shared}.\n{own[0]}"), (reused, own[1]), (reused, own[2])]
+        out = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+        texts = [r["text"] for r in out.collect()]
+        assert sum(shared in t for t in texts) == 1 and all(any(o in t for t in texts) for o in own[:3])
+
+
 def test_grades_of_held_out_documents(spark):
     rng = random.Random(10)
     rows, ratings = [], []
