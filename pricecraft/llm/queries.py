@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.llm import bpe, lines, neighbours, packing, passages, quality, sharding, simhash
+from pricecraft.llm import (
+    bpe,
+    decontamination,
+    importance,
+    lines,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    sharding,
+    simhash,
+)
 from pricecraft.llm.workspace import Workspace
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -88,3 +99,24 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """All documents without the passages that an earlier one has, and what went."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(docs, "doc_id", "text")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark by its words, and the tenth drawn by it."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    ranked = importance.draw_like_target(docs, table(spark, folder, "benchmark"), "doc_id", "text", "text", longest=1)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and of which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    marked = decontamination.mark_benchmark_text(docs, "text", table(spark, folder, "benchmark"), "item_id", "text")
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
