@@ -79,13 +79,10 @@ def latest_offers(offers: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"__o.{c}").alias(c) if c != "url" else F.col("url") for c in offers.columns])
 
 
-def plausible_offers(latest: DataFrame, prices: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Latest offers that are not ours with a price plausible against our base:
-    0.5 B < price <= 2 B, or min < price <= max without a base price.
-
-    Only the latest offer itself decides whether it is ours: an older listing of
-    ours on the same link does not hide a rival's."""
-    o = flag_own_shop(latest, cfg.own_shop_tokens).where("not is_own").withColumn("__style", norm("style"))
+def with_plausible_price(offers: DataFrame, prices: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Offers whose EUR price is plausible against our base price B, which is added:
+    0.5 B < price <= 2 B, or min < price <= max without a base price."""
+    o = offers.withColumn("__style", norm("style"))
     p = prices.select(F.col("style").alias("__style"), "country_code", "base_price")
     o = o.join(p, ["__style", "country_code"], "left")
     b = F.col("base_price")
@@ -93,13 +90,67 @@ def plausible_offers(latest: DataFrame, prices: DataFrame, cfg: RunConfig) -> Da
     keep = F.when(b.isNotNull(), (x > b * 0.5) & (x <= b * 2.0)).otherwise(
         (x > F.lit(cfg.min_offer_price)) & (x <= F.lit(cfg.max_offer_price))
     )
-    return o.where(keep).select(*latest.columns, "base_price")
+    return o.where(keep).select(*offers.columns, "base_price")
+
+
+def plausible_offers(latest: DataFrame, prices: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Latest offers that are not ours, at a plausible price.
+
+    Only the latest offer itself decides whether it is ours: an older listing of
+    ours on the same link does not hide a rival's."""
+    rivals = flag_own_shop(latest, cfg.own_shop_tokens).where("not is_own").drop("is_own")
+    return with_plausible_price(rivals, prices, cfg)
+
+
+def competitor_price_trend(offers: DataFrame) -> DataFrame:
+    """How the cheapest offer's EUR price moved, per style and country.
+
+    A day's price is its least one. Days without an offer are skipped. ``change_pct``
+    compares the last day with the first, so it is 0 for a single day.
+    """
+    daily = offers.groupBy(norm("style").alias("style"), "country_code", "scrape_date").agg(F.min("price_eur").alias("price"))
+    trend = daily.groupBy("style", "country_code").agg(
+        F.count("*").alias("scrape_days"),
+        F.min("scrape_date").alias("first_date"),
+        F.max("scrape_date").alias("last_date"),
+        F.min_by("price", "scrape_date").alias("first_price"),
+        F.max_by("price", "scrape_date").alias("last_price"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+    )
+    return trend.withColumn("change_pct", (F.col("last_price") - F.col("first_price")) / F.col("first_price") * 100.0)
+
+
+def scrape_coverage(watched: DataFrame, scraped: DataFrame, offers: DataFrame, plausible: DataFrame, cfg: RunConfig) -> DataFrame:
+    """What scraping brought for each watched style and country.
+
+    ``status`` is the furthest that any of its offers came: 'priced' (a plausible
+    competitor price), 'rejected' (a rival's offer, but no plausible latest price),
+    'own_shop' (only our own listings), 'no_match' (recent offers of other products),
+    'stale' (only older ones), or 'not_scraped'. Offers belong to a style by its name
+    alone, whatever their brand.
+    """
+    key = [norm("style").alias("style"), F.upper("country_code").alias("country_code")]
+    recent = F.date_sub(F.lit(cfg.wall_date), cfg.offer_lookback_days)
+    seen = scraped.where(F.col("scrape_date") <= F.lit(cfg.wall_date)).groupBy(*key).agg(F.max("scrape_date").alias("last_scraped"))
+    matched = flag_own_shop(offers, cfg.own_shop_tokens).groupBy(*key).agg(F.bool_and("is_own").alias("all_ours"))
+    priced = plausible.groupBy(*key).agg(F.count_distinct("seller").alias("sellers"), F.min("price_eur").alias("lowest_price"))
+    out = watched.join(seen, ["style", "country_code"], "left").join(matched, ["style", "country_code"], "left").join(priced, ["style", "country_code"], "left")
+    status = (
+        F.when(F.col("sellers").isNotNull(), "priced")
+        .when(~F.col("all_ours"), "rejected")
+        .when(F.col("all_ours"), "own_shop")
+        .when(F.col("last_scraped") >= recent, "no_match")
+        .when(F.col("last_scraped").isNotNull(), "stale")
+        .otherwise("not_scraped")
+    )
+    return out.select(*watched.columns, status.alias("status"), F.coalesce("sellers", F.lit(0)).alias("sellers"), "lowest_price", "last_scraped")
 
 
 def offers_with_product(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Offers on catalog styles, with the product name; styles are compared in
     lower case without outer spaces."""
-    names = catalog.select("style", "product_name").distinct()
+    names = catalog.select(norm("style").alias("style"), "product_name").distinct()
     return offers.withColumn("style", norm("style")).join(names, "style")
 
 

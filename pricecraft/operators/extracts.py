@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricecraft.config import RunConfig
 from pricecraft.functions import first_by, keep_last_row, norm, strip_ws
 from pricecraft.functions.text import decimal_comma_number
+from pricecraft.operators.joins import spread_join
 
 COUNTRY_DISCOUNT_SUFFIX = "__discount"
 COUNTRY_SWITCH_SUFFIX = "__auto_pricing"
@@ -134,6 +135,32 @@ def current_fx_rates(fx_daily: DataFrame) -> DataFrame:
     return rates.unionByName(missing_eur)
 
 
+ITEM_COLUMNS = ("order_id", "ean", "quantity", "net_amount", "line_no")
+
+
+def country_of_office(office: str) -> Column:
+    """The country that a sales office's name ends in; 'NA' without an office."""
+    return F.when(F.col(office).isNull(), F.lit("NA")).otherwise(F.upper(F.right(strip_ws(office), F.lit(2))))
+
+
+def web_shop_items(headers: DataFrame, items: DataFrame, cfg: RunConfig, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """The items of the web shop's orders of a period, with the order's date,
+    country and currency. Identical rows count once.
+
+    The headers are filtered first. Repeated rows of either table go after the join:
+    Spark can then send few headers to every task, or drop other orders' items
+    before they are shuffled, and one shuffle by order serves both steps.
+    """
+    start = start or cfg.order_history_start
+    end = end or cfg.wall_date
+    orders = headers.where(
+        (F.col("sales_org") == cfg.sales_org)
+        & (F.col("channel") == cfg.channel)
+        & F.col("order_date").between(_lit_date(start), _lit_date(end))
+    ).select("order_id", "order_date", country_of_office("sales_office").alias("country_code"), F.upper("currency").alias("currency"))
+    return items.select(*ITEM_COLUMNS).join(orders, "order_id").dropDuplicates()
+
+
 def order_lines(
     headers: DataFrame,
     items: DataFrame,
@@ -145,30 +172,9 @@ def order_lines(
 ) -> DataFrame:
     """Web-shop order lines of valid articles with EUR unit price and country.
 
-    Identical rows count once. Items and headers are both hash-partitioned on
-    order_id, so de-duplication and the join share one shuffle of each side.
-    The daily rates are a fixed-size table and join by broadcast.
+    Identical rows count once. The lines of a best-selling EAN meet their article
+    in many tasks. The daily rates are a fixed-size table and join by broadcast.
     """
-    start = start or cfg.order_history_start
-    end = end or cfg.wall_date
-    h = (
-        headers.where(
-            (F.col("sales_org") == cfg.sales_org)
-            & (F.col("channel") == cfg.channel)
-            & F.col("order_date").between(_lit_date(start), _lit_date(end))
-        )
-        .select(
-            "order_id",
-            "order_date",
-            F.when(F.col("sales_office").isNull(), F.lit("NA"))
-            .otherwise(F.upper(F.right(strip_ws("sales_office"), F.lit(2))))
-            .alias("country_code"),
-            F.upper(F.col("currency")).alias("currency"),
-        )
-        .repartition("order_id")
-        .dropDuplicates()
-    )
-    it = items.select("order_id", "ean", "quantity", "net_amount", "line_no").repartition("order_id").dropDuplicates()
     arts = valid_articles(articles).select(
         "ean", norm("brand").alias("brand"), norm("style_id").alias("style")
     )
@@ -177,7 +183,8 @@ def order_lines(
             ["order_date", "currency"]
         )
     )
-    lines = it.join(h, "order_id", "inner").join(arts, "ean", "inner").join(fx, ["order_date", "currency"], "left")
+    sold = web_shop_items(headers, items, cfg, start, end)
+    lines = spread_join(sold, arts, "ean", ["order_id", "line_no"], items).join(fx, ["order_date", "currency"], "left")
     rate = F.coalesce(F.col("rate_to_eur"), F.lit(1.0))
     unit_price = F.when(
         (F.col("quantity") == 0) | F.col("net_amount").isNull(), F.lit(None).cast("double")
@@ -208,29 +215,8 @@ def daily_style_sales(
     best-selling EAN then reaches the join as one row per day and country
     instead of one row per order line.
     """
-    start = start or cfg.order_history_start
-    end = end or cfg.wall_date
-    h = (
-        headers.where(
-            (F.col("sales_org") == cfg.sales_org)
-            & (F.col("channel") == cfg.channel)
-            & F.col("order_date").between(_lit_date(start), _lit_date(end))
-        )
-        .select(
-            "order_id",
-            "order_date",
-            F.when(F.col("sales_office").isNull(), F.lit("NA"))
-            .otherwise(F.upper(F.right(strip_ws("sales_office"), F.lit(2))))
-            .alias("country_code"),
-            F.upper(F.col("currency")).alias("currency"),
-        )
-        .repartition("order_id")
-        .dropDuplicates()
-        .drop("currency")
-    )
-    it = items.select("order_id", "ean", "quantity", "net_amount", "line_no").repartition("order_id").dropDuplicates()
     per_ean = (
-        it.join(h, "order_id", "inner")
+        web_shop_items(headers, items, cfg, start, end)
         .groupBy("order_date", "country_code", "ean")
         .agg(F.sum("quantity").alias("quantity"))
     )

@@ -1,16 +1,23 @@
-"""Joins on a non-equality condition (containment, pattern match).
+"""Joins that need more than a plain equality: conditions such as containment
+or a pattern match, keys that hold a large share of all rows, and the latest
+value as of a day.
 
-Spark runs such joins as a nested loop over one broadcast side. Which side
-is broadcast is decided here from the measured row counts, so a dictionary
-or pattern list that grows past the other side does not get copied to every
-executor: the smaller side is always the broadcast one.
+Spark runs a join on a condition as a nested loop over one broadcast side.
+Which side is broadcast is decided here from the measured row counts, so a
+dictionary or pattern list that grows past the other side does not get copied
+to every executor: the smaller side is always the broadcast one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+FREQUENT_KEYS = 200  # any key with more than 1/200 of all rows is among these
+SPREAD_OVER = 32  # tasks that share the rows of one frequent key
+
 
 def condition_join(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
     """Inner join on ``condition``, broadcasting the smaller side."""
@@ -37,3 +44,48 @@ def condition_anti_join(left: DataFrame, right: DataFrame, condition: Column) ->
     for c in same[1:]:
         cond = cond & c
     return left.join(renamed, cond, "left_anti")
+
+
+def is_broadcast_size(df: DataFrame) -> bool:
+    """Whether Spark's own size estimate of ``df`` is under the session's
+    broadcast threshold, so that a join sends it to every task."""
+    session = df.sparkSession._jsparkSession.sessionState()
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= session.conf().autoBroadcastJoinThreshold()
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str], counted: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``key``, where a few keys may hold a large share of ``left``.
+
+    A small ``right`` goes to every task and ``left`` stays where it is. Else the
+    rows of the most frequent keys of ``counted`` (which holds the column ``key``) are
+    dealt over many tasks by the hash of ``spread_by``, and the rows of ``right`` with
+    these keys are copied to each of them. ``how`` is 'inner' or 'left'.
+    """
+    if is_broadcast_size(right):
+        return left.join(right, key, how)
+    frequent = (
+        counted.where(F.col(key).isNotNull()).groupBy(key).count().orderBy(F.desc("count"), key).limit(FREQUENT_KEYS).select(key, F.lit(True).alias("__hot"))
+    )
+    frequent = F.broadcast(frequent)  # at most FREQUENT_KEYS rows
+    alone = F.col("__hot").isNull() & F.col(key).isNotNull()
+    dealt = left.join(frequent, key, "left").withColumn(
+        "__share", F.when(alone, F.lit(0)).otherwise(F.pmod(F.hash(*spread_by), F.lit(SPREAD_OVER)))
+    )
+    shares = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(SPREAD_OVER - 1))).otherwise(F.array(F.lit(0)))
+    copied = right.join(frequent, key, "left").withColumn("__share", F.explode(shares))
+    return dealt.drop("__hot").join(copied.drop("__hot"), [key, "__share"], how).drop("__share")
+
+
+def latest_as_of(rows: DataFrame, values: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+    """Each of ``rows`` with the latest ``value`` of its keys that is not dated
+    after its ``day``; null where there is none.
+
+    ``values`` holds the keys, ``day`` and ``value``, once per key and day. Both are
+    sorted together once per key, so the number of values per key plays no part.
+    """
+    both = values.select(*keys, day, value, F.lit(False).alias("__row")).unionByName(
+        rows.withColumn("__row", F.lit(True)), allowMissingColumns=True
+    )
+    until = Window.partitionBy(*keys).orderBy(day, "__row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn(value, F.last(value, ignorenulls=True).over(until)).where("__row").select(*rows.columns, value)

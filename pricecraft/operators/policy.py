@@ -131,7 +131,8 @@ def markdown_level(grid: DataFrame, default_rate: float = 100.0) -> DataFrame:
     With target rate r, sell power above r, 0.65r, 0.4r or 0.01r gives level
     1 to 4, else 5. The level's discount is the max and level 1's the min.
     Null power gives level 5's discount and a null level; no ladder gives 0
-    and 0 with null level, setting and rate. The four sell metrics are then
+    and 0 with null level, setting and rate; else the rate is the one that was
+    used, also where none is set. The four sell metrics are then
     rounded to 2 places.
     """
     r = F.coalesce(F.col("ST_rate_pct"), F.lit(default_rate))
@@ -149,7 +150,7 @@ def markdown_level(grid: DataFrame, default_rate: float = 100.0) -> DataFrame:
         F.when(has_ladder, F.col("level_1")).otherwise(F.lit(0.0)).alias("min_discount_ST"),
         F.when(has_ladder, max_d).otherwise(F.lit(0.0)).alias("max_discount_ST"),
         F.when(has_ladder, F.col("ST_setting")).alias("ST_setting"),
-        F.when(has_ladder, F.col("ST_rate_pct")).alias("ST_rate_pct"),
+        F.when(has_ladder, r).alias("ST_rate_pct"),
         F.when(has_ladder, level).alias("ST_discount_level"),
     )
     for c in ("sell_through_day", "sell_through_week", "sell_power_day", "sell_power_week"):

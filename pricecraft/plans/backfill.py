@@ -51,7 +51,7 @@ def backfill(spark: SparkSession, folder: str, start: dt.date, end: dt.date, roo
         window = hist.read_history(spark, store, cfg.days_before(cfg.history_lookback_days), cfg.days_before(1))
         inp = JobInputs(spark, folder, cfg, history=window)
         if previous is not None:
-            inp.reuse_date_free(previous)
+            inp.reuse(previous)
         reprice_run(inp, root, write_history=True, write_feed=False)
         previous = inp
         day += dt.timedelta(days=1)

@@ -7,19 +7,21 @@ same table twice (for example the latest catalog) builds one plan for it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecraft.config import RunConfig
+from pricecraft.functions import norm
 from pricecraft.operators import ads as ads_ops
 from pricecraft.operators import competitors as comp
 from pricecraft.operators import extracts as ex
 from pricecraft.operators import policy
 from pricecraft.operators import sales
 from pricecraft.operators import settings_tables as st
-from pricecraft.session import fresh_path
+from pricecraft.session import fresh_path, path_exists
 from pricecraft.sources.settings import read_settings_sheet, sheet_rows
 from pricecraft.sources.tables import Tables
 
@@ -33,6 +35,14 @@ DATE_FREE: tuple[str, ...] = (
     "products", "materials", "hierarchy", "live", "catalog", "catalog_styles", "style_settings",
     "switches", "group_match",
 )
+# Those of them that don't depend on the catalog either.
+CATALOG_FREE = tuple(n for n in DATE_FREE if n not in ("catalog", "catalog_styles", "style_settings", "switches"))
+# Intermediates that no settings sheet plays a part in.
+SETTINGS_FREE: tuple[str, ...] = (
+    "products", "materials", "hierarchy", "live", "catalog", "catalog_styles", "style_settings", "switches", "new_flags",
+    "stock", "recent_sales", "pricing_daily", "span", "sold_windows", "product_demand", "style_demand", "first_sales",
+    "rates", "current_prices", "prices_eur", "ads_rows", "ads_previous", "ads_trend", "previous_power", "changes", "costs",
+)
 
 
 class JobInputs:
@@ -45,12 +55,14 @@ class JobInputs:
         cfg: RunConfig | None = None,
         history: DataFrame | None = None,
         materialize: bool = True,
+        given: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.t = Tables(spark, folder)
         self.cfg = cfg or RunConfig()
         self._history = history
         self.materialize = materialize
+        self.__dict__.update(given or {})  # used instead of what the tables would give
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Store an intermediate that several branches of a job read as
@@ -67,14 +79,14 @@ class JobInputs:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def reuse_date_free(self, other: "JobInputs") -> None:
-        """Take over the date-independent intermediates that ``other`` has
-        already built over the same tables and countries."""
+    def reuse(self, other: "JobInputs", names: Iterable[str] = DATE_FREE) -> None:
+        """Take over the intermediates that ``other`` has already built over the
+        same tables and countries. By default those that no run date plays a part in."""
         if other.t.folder != self.t.folder or other.cfg.countries != self.cfg.countries:
             return
-        for name in DATE_FREE:
+        for name in names:
             if name in other.__dict__:
-                self.__dict__[name] = other.__dict__[name]
+                self.__dict__.setdefault(name, other.__dict__[name])
 
     # --- settings -----------------------------------------------------------
     @cached_property
@@ -307,8 +319,14 @@ class JobInputs:
     def changes(self) -> DataFrame:
         return sales.days_since_change(self.history, self.cfg.country_codes)
 
-    def empty_costs(self) -> DataFrame:
-        return self.spark.createDataFrame([], "country_code string, style string, purchase_price double, cost_date date")
+    @cached_property
+    def costs(self) -> DataFrame:
+        """The latest purchase cost known on the run date, per country and style;
+        none where the folder has no cost table."""
+        if not path_exists(self.spark, self.t.path("purchase_costs")):
+            return self.spark.createDataFrame([], "country_code string, style string, purchase_price double, cost_date date")
+        known = self.t.purchase_costs.where(~F.isnan("unit_cost") & (F.col("cost_date") <= F.lit(self.cfg.run_date)))
+        return sales.latest_purchase_cost(known.withColumn("style", norm("style")))
 
 
 def country_grid(styles: DataFrame, countries: tuple[str, ...]) -> DataFrame:

@@ -101,7 +101,7 @@ def _style_base(inp: JobInputs) -> DataFrame:
     )
 
 
-def build_features(inp: JobInputs, costs: DataFrame | None = None) -> DataFrame:
+def build_features(inp: JobInputs) -> DataFrame:
     """The 81-column feature table: every catalog style times every country."""
     cfg = inp.cfg
     require_rates(inp.rates, tuple(sorted({c for _, c in cfg.countries} - {"EUR"})))
@@ -127,9 +127,7 @@ def build_features(inp: JobInputs, costs: DataFrame | None = None) -> DataFrame:
     g = policy.markdown_level(g, cfg.default_sell_through_rate)
     g = policy.discount_bounds(g, inp.brand_discounts, inp.discount_ranges, inp.undercut_targets)
 
-    # Margins (purchase costs are an optional input).
-    c = costs if costs is not None else inp.empty_costs()
-    g = sales.margin_gap(g, c, inp.margins)
+    g = sales.margin_gap(g, inp.costs, inp.margins)
 
     # Ads, demand, history state.
     g = g.join(inp.ads_previous, ["style", "country_code"], "left")
@@ -198,6 +196,8 @@ def input_signature(inp: JobInputs) -> str:
     for name in TABLE_NAMES:
         hpath = jvm.org.apache.hadoop.fs.Path(inp.t.path(name))
         fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            continue
         st = fs.getFileStatus(hpath)
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
         if st.isDirectory():
@@ -264,7 +264,6 @@ def reprice_run(
     root: str,
     write_history: bool = True,
     write_feed: bool = True,
-    costs: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The whole nightly run under ``root``.
 
@@ -277,7 +276,7 @@ def reprice_run(
     """
     cfg = inp.cfg
     audit_root = f"{root}/audit"
-    stores.write_run_audit({"features": build_features(inp, costs)}, audit_root, cfg.run_date)
+    stores.write_run_audit({"features": build_features(inp)}, audit_root, cfg.run_date)
     features = stores.read_run_audit(inp.spark, audit_root, "features", cfg.run_date).drop("run_date")
     stores.write_run_audit({"decisions": decide(features, inp)}, audit_root, cfg.run_date)
     stored = stores.read_run_audit(inp.spark, audit_root, "decisions", cfg.run_date).drop("run_date")

@@ -693,6 +693,15 @@ def assign_switches(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_purchase_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Last known unit purchase cost in EUR per country and style."""
-    costs = spark.read.parquet(f"{folder}/purchase_costs.parquet").where("not isnan(unit_cost)")
-    latest = sales.latest_purchase_cost(costs.withColumn("style", norm("style")))
+    inp = _inputs(spark, folder)
+    latest = sales.latest_purchase_cost(inp.t.purchase_costs.where("not isnan(unit_cost)").withColumn("style", norm("style")))
     return latest.select("country_code", "style", F.col("purchase_price").alias("unit_cost"))
+
+
+def margin_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin against target per style and country, from the costs known on the run date."""
+    inp = _inputs(spark, folder)
+    out = sales.margin_gap(inp.prices.select("style", "country_code", "price", "base_price"), inp.costs, inp.margins)
+    return out.select(
+        "style", "country_code", "price", "purchase_price", "expected_margin", "expected_margin_use_in_country", "diff_to_expected_margin"
+    )

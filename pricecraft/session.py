@@ -82,10 +82,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder on any Hadoop file system."""
+    """Names of the entries of a folder on any Hadoop file system. Names that start
+    with a dot, such as those of unfinished writes, are left out."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return [n for n in names if not n.startswith(".")]

@@ -9,18 +9,24 @@ deployment can feed the jobs from these sources instead of Parquet tables.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.functions.text import blank_to_null, decimal_comma_number, norm, strip_ws
+from pricecraft.functions import last_by
+from pricecraft.functions.text import blank_to_null, norm, strip_ws
 
 SETTINGS_CELL_SCHEMA = "sheet string, row_no bigint, column_name string, cell string"
-FX_SCHEMA = "currency string, rate double, rate_date date"
-MANUAL_PRICE_SCHEMA = "material_number string, list_price_eur double"
-# The envelope of the daily reference rates: one cube per day, holding one
-# cube per currency. Declared, so one day or many read the same way.
-FX_ENVELOPE_SCHEMA = "Cube struct<Cube: array<struct<_time: string, Cube: array<struct<_currency: string, _rate: string>>>>>"
+DAY_RATES = "array<struct<day: string, currency: string, rate: string>>"
+POSITIVE_NUMBER = r"^\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Digits, then perhaps one comma or point and more digits.
+PLAIN_PRICE = "^[0-9]+([.,][0-9]+)?$"
+# One field of a semicolon-separated line that starts with a semicolon. A quoted
+# field may hold semicolons and doubled quotes.
+FIELD = ';("(?:[^"]++|"")*+"|[^;]*+)'
 
 
 def read_sql_source(
@@ -94,35 +100,100 @@ def read_settings_table(spark: SparkSession, path: str, sheet: str) -> DataFrame
     )
 
 
-def read_fx_rates(spark: SparkSession, path: str) -> DataFrame:
-    """Daily reference rates published as central-bank XML, as units of each
-    currency per EUR, with EUR itself at 1 on every published day.
-
-    The envelope holds one day cube with one cube per currency; the XML
-    reader takes the envelope as the row and ``inline`` opens the cubes;
-    a rate that is not a number is dropped.
-    """
-    env = spark.read.format("xml").option("rowTag", "gesmes:Envelope").schema(FX_ENVELOPE_SCHEMA).load(path)
-    days = env.select(F.inline(F.col("Cube.Cube")))
-    rates = days.select(
-        F.to_date(F.col("_time")).alias("rate_date"), F.explode(F.col("Cube")).alias("c")
-    ).select(
-        F.upper(F.trim(F.col("c._currency"))).alias("currency"),
-        F.col("c._rate").try_cast("double").alias("rate"),
-        "rate_date",
+def whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file of ``path`` as one row: ``file_name``, ``received_at`` (when it was
+    last written) and its whole text as ``content``."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("content")
     )
-    eur = rates.select("rate_date").distinct().select(F.lit("EUR").alias("currency"), F.lit(1.0).alias("rate"), "rate_date")
-    return rates.where(F.col("rate").isNotNull()).unionByName(eur)
+
+
+def read_fx_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Daily reference rates from the XML files of ``path``; see ``fx_rates``."""
+    return fx_rates(whole_files(spark, path), "content")
 
 
 def read_manual_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Manual EUR list prices per material number from a semicolon CSV with
-    decimal commas; rows without a number or a readable price are dropped."""
-    raw = spark.read.option("header", "true").option("sep", ";").csv(path)
-    if len(raw.columns) < 2:
-        return spark.createDataFrame([], MANUAL_PRICE_SCHEMA)
-    sku, price = raw.columns[0], raw.columns[1]
-    return raw.select(
-        strip_ws(F.col(sku)).alias("material_number"),
-        decimal_comma_number(F.col(price)).alias("list_price_eur"),
-    ).dropna()
+    """Manual list prices from the CSV files of ``path``; see ``manual_prices``."""
+    return manual_prices(whole_files(spark, path), "content")
+
+
+def rates_of_document(document: str | None) -> list[dict[str, str | None]]:
+    """All rates of a reference-rate file as text. The outer cube holds a cube for
+    each day, and that one a cube for each currency. A file that isn't well-formed
+    has none, even where its start is readable."""
+    try:
+        root = ElementTree.fromstring(document or "")
+    except ElementTree.ParseError:
+        return []
+    return [
+        {"day": day.get("time"), "currency": rate.get("currency"), "rate": rate.get("rate")}
+        for day in root.iterfind(".//{*}Cube/{*}Cube[@time]")
+        for rate in day.findall("{*}Cube")
+    ]
+
+
+def fx_rates(files: DataFrame, document: str = "document") -> DataFrame:
+    """Units of each currency per EUR on each day that the central bank's files hold.
+
+    ``files`` has one file per row: ``file_name``, ``received_at`` and the XML text.
+    Rates that aren't positive numbers are left out. Where a rate repeats, the file
+    received last decides, then the greater file name, then the later place in the
+    file; a correction so replaces only the rates that it holds. EUR is 1 on every
+    day with a rate.
+    """
+
+    @F.pandas_udf(DAY_RATES)
+    def parsed(documents: pd.Series) -> pd.Series:
+        return documents.map(rates_of_document)
+
+    found = files.select("received_at", "file_name", F.posexplode(parsed(document)).alias("place", "r"))
+    day, rate = F.trim("r.day"), F.trim("r.rate")
+    rates = found.select(
+        "received_at",
+        "file_name",
+        "place",
+        F.upper(strip_ws("r.currency")).alias("currency"),
+        F.when(day.rlike(PLAIN_DATE), day.try_cast("date")).alias("rate_date"),
+        F.when(rate.rlike(POSITIVE_NUMBER), rate.try_cast("double")).alias("rate"),
+    ).where((F.col("rate") > 0) & (F.col("rate") < float("inf")) & F.col("rate_date").isNotNull() & (F.col("currency") != ""))
+    own = F.struct("currency", F.when(F.col("currency") == "EUR", 1.0).otherwise(F.col("rate")).alias("rate"))
+    euro = F.struct(F.lit("EUR").alias("currency"), F.lit(1.0).alias("rate"))
+    with_euro = rates.select("received_at", "file_name", "place", "rate_date", F.inline(F.array(own, euro)))
+    return last_by(with_euro, ["currency", "rate_date"], ["received_at", "file_name", "place"]).select("currency", "rate", "rate_date")
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a semicolon-separated line, quotes taken off."""
+    fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), F.lit(1))
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.when(f.rlike('(?s)^".*"$') & (F.length(f) > 1), inner(f)).otherwise(f))
+
+
+def manual_prices(files: DataFrame, content: str = "content") -> DataFrame:
+    """Manual EUR list price per material number from semicolon CSV files.
+
+    ``files`` has one file per row: ``file_name``, ``received_at`` and the text. Its
+    columns are found by the names in the first line, in any order. Lines without a
+    material number or a readable price (decimal comma or point) are left out. Where a
+    number repeats, the file received last decides, then the greater file name, then
+    the later line; an unreadable price so never hides an earlier good one.
+    """
+    lines = F.filter(F.split(F.col(content), "\r?\n"), lambda line: F.trim(line) != "")
+    header = F.transform(csv_fields(F.regexp_replace(F.get(lines, F.lit(0)), "^\ufeff", "")), strip_ws)
+    place = lambda name: F.array_position(header, name).cast("int")
+    table = F.struct(lines.alias("lines"), place("material_number").alias("sku_at"), place("list_price_eur").alias("price_at"))
+    # as a generated row, so that the header is read once per file and not once per line
+    tables = files.select("received_at", "file_name", F.inline(F.array(table))).where("sku_at > 0 and price_at > 0")
+    each = tables.select("received_at", "file_name", "sku_at", "price_at", F.posexplode("lines").alias("place", "line")).where("place > 0")
+    fields = each.withColumn("fields", csv_fields(F.col("line")))
+    price = strip_ws(F.get("fields", F.col("price_at") - 1))
+    rows = fields.select(
+        "received_at",
+        "file_name",
+        "place",
+        strip_ws(F.get("fields", F.col("sku_at") - 1)).alias("material_number"),
+        F.when(price.rlike(PLAIN_PRICE), F.replace(price, F.lit(","), F.lit(".")).try_cast("double")).alias("list_price_eur"),
+    ).where((F.col("material_number") != "") & F.col("list_price_eur").isNotNull())
+    return last_by(rows, ["material_number"], ["received_at", "file_name", "place"]).select("material_number", "list_price_eur")

@@ -1,8 +1,7 @@
 """The input tables of the jobs, read from one folder of Parquet files.
 
-Each table is a lazy DataFrame. Tables whose exact repeats are load
-artefacts (articles, order headers and items) are de-duplicated here, once,
-so every operator sees each distinct row once.
+Each table is a lazy DataFrame. Articles and exchange rates come without
+repeated rows; those of orders go where headers and items meet.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ TABLE_NAMES: tuple[str, ...] = (
     "catalog_snapshot",
     "price_history",
     "settings_cells",
+    "purchase_costs",
 )
 
 
@@ -59,7 +59,7 @@ class Tables:
 
     @cached_property
     def order_headers(self) -> DataFrame:
-        return self.raw("order_headers").dropDuplicates()
+        return self.raw("order_headers")
 
     @cached_property
     def order_items(self) -> DataFrame:
@@ -96,3 +96,19 @@ class Tables:
     @cached_property
     def settings_cells(self) -> DataFrame:
         return self.raw("settings_cells")
+
+    @cached_property
+    def purchase_costs(self) -> DataFrame:
+        return self.raw("purchase_costs")
+
+    @cached_property
+    def fx_reference_xml(self) -> DataFrame:
+        return self.raw("fx_reference_xml")
+
+    @cached_property
+    def manual_price_files(self) -> DataFrame:
+        return self.raw("manual_price_files")
+
+    @cached_property
+    def history_list_text(self) -> DataFrame:
+        return self.raw("history_list_text")

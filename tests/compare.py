@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "articles style_master order_headers order_items fx_daily stock_balances ad_stats price_list "
-    "scraped_offers catalog_snapshot price_history settings_cells"
+    "scraped_offers catalog_snapshot price_history settings_cells purchase_costs manual_price_files history_list_text"
 ).split()
 
 

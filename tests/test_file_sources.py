@@ -6,7 +6,14 @@ The files and the database rows here are small inputs made up for the test.
 import os
 import tempfile
 
-from pricecraft.sources.files import read_fx_rates, read_manual_prices, read_settings_table, read_sql_source
+from pricecraft.sources.files import (
+    fx_rates,
+    manual_prices,
+    read_fx_rates,
+    read_manual_prices,
+    read_settings_table,
+    read_sql_source,
+)
 from pricecraft.sources.settings import read_settings_sheet, sheet_rows
 
 
@@ -85,3 +92,43 @@ def test_read_sql_source_with_style_limit(spark):
     assert sorted(r["id"] for r in limited.collect()) == [1, 2, 4]
     keys = spark.createDataFrame([("gel-5",)], "style string")
     assert [r["id"] for r in read_sql_source(spark, url, query, styles=keys).collect()] == [3]
+
+
+CLOSED = "</Cube></Cube></gesmes:Envelope>"
+OPENED = FX_XML[: FX_XML.index("<Cube>")] + "<Cube>"
+
+
+def _day(day, *rates):
+    return f"<Cube time='{day}'>" + "".join(f"<Cube currency='{c}' rate='{r}'/>" for c, r in rates)
+
+
+def test_fx_corrections_replace_only_the_rates_they_hold(spark):
+    files = [
+        ("b.xml", 1, OPENED + _day("2026-11-26", ("USD", "1.1"), ("GBP", "0.8")) + "</Cube>" + _day("2026-11-27", ("USD", "1.2"), (" gbp ", "0.9"), ("EUR", "7")) + CLOSED),
+        ("c.xml", 2, OPENED + _day("2026-11-27", ("USD", "1.3"), ("GBP", "N/A"), ("CHF", "-1"), ("SEK", "0"), ("NOK", "Infinity")) + CLOSED),
+        ("a.xml", 2, OPENED + _day("2026-11-27", ("USD", "1.4")) + CLOSED),  # same time, smaller name
+        ("d.xml", 3, OPENED + _day("2026-11-27", ("USD", "9.9")) + "</Cube>"),  # cut off
+        ("e.xml", 3, OPENED + _day("2026-11-27", ("USD", "9.9")) + CLOSED + "<more"),
+        ("f.xml", 3, OPENED + _day("soon", ("USD", "9.9")) + CLOSED),
+        ("g.xml", 3, ""),
+        ("h.xml", 4, OPENED + _day("2026-11-25", ("PLN", "x")) + CLOSED),  # a day without any rate
+    ]
+    df = spark.createDataFrame(files, "file_name string, received_at int, document string")
+    rows = {(str(r["rate_date"]), r["currency"]): r["rate"] for r in fx_rates(df).collect()}
+    assert rows == {
+        ("2026-11-26", "USD"): 1.1, ("2026-11-26", "GBP"): 0.8, ("2026-11-26", "EUR"): 1.0,
+        ("2026-11-27", "USD"): 1.3, ("2026-11-27", "GBP"): 0.9, ("2026-11-27", "EUR"): 1.0,
+    }
+
+
+def test_manual_prices_with_quotes_line_ends_and_unreadable_later_prices(spark):
+    files = [
+        ("a.csv", 1, 'note;list_price_eur;material_number\r\n"a; ""b"" ;c";10,5; K-1 \r\n\r\n;20;K-2\r\n"";30;"K;3"'),
+        ("b.csv", 2, "material_number;list_price_eur\nK-1;on request\nK-2;21\nK-2;22.5\nk-2;1\n;5\nK-4;1.000,5\nK-5;-3\n"),
+        ("c.csv", 2, "list_price_eur;material_number\n99"),  # a line without its second field
+        ("d.csv", 3, "sku;price\nK-1;1"),
+        ("e.csv", 3, ""),
+    ]
+    df = spark.createDataFrame(files, "file_name string, received_at int, content string")
+    rows = {r["material_number"]: r["list_price_eur"] for r in manual_prices(df).collect()}
+    assert rows == {"K-1": 10.5, "K-2": 22.5, "K;3": 30.0, "k-2": 1.0}
