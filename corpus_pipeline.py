@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before has left and returns those
 that it keeps, with the same columns; the last one adds each document's batch.
+Documents without a text pass through, except that near copies include each other:
+of all documents without words, one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -9,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.llm import lines, packing, passages, quality, queries, simhash
+from pricecraft.llm import bpe, lines, packing, passages, quality, queries, simhash
 from pricecraft.llm.workspace import Workspace
 
 
 def select_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are toxic or poor by their predicted grade go."""
+    """Documents that are toxic or poor by their predicted grade go. Without any
+    document rated good, nobody can tell, and all stay."""
     model = quality.train(docs, queries.grades(queries.table(spark, folder, "labels")), "doc_id", "text", "grade")
     return quality.select_graded(docs, "text", model, queries.GOOD).select(*docs.columns)
 
@@ -35,9 +38,14 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document gets a training batch of texts of about its length."""
-    sized = docs.withColumn("n_tokens", F.coalesce(F.octet_length("text"), F.lit(0)))
-    return packing.pack(sized, "doc_id", "n_tokens")
+    """Each document gets a training batch of texts with about as many tokens. Adds
+    ``n_tokens``, ``bucket``, ``padded_length``, ``batch`` and ``place``; columns of
+    these names are replaced."""
+    docs = docs.drop("n_tokens")
+    encoded = bpe.with_token_ids(docs.select(F.struct(*docs.columns).alias("doc"), "text"), "text", queries.vocabulary())
+    sized = encoded.select("doc.*", F.size("ids").alias("n_tokens"))
+    # stored, so that the texts are encoded once only
+    return packing.pack(Workspace(spark, "lengths").store(sized), "doc_id", "n_tokens")
 
 
 STAGES = [

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecraft.llm.workspace import Workspace
+from pricecraft.llm.workspace import Workspace, other_columns, restored
 
 HASH_BITS = 40  # sums of such hashes stay exact for lines of eight million words
+EDGES = " \t\r"  # not part of a line where they stand around it
 
 
 def split_lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     """One row for each line: its document (``id`` and ``text_hash``), its number
-    from 0, and the line in lower case without spaces around it."""
+    from 0, and the line in lower case without white space around it."""
     lines = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "x")
     )
-    return lines.withColumn("x", F.lower(F.trim("x")))
+    return lines.withColumn("x", F.lower(F.trim("x", F.lit(EDGES))))
 
 
 def word_count(line: str) -> Column:
@@ -47,8 +48,10 @@ def one_word_apart(a: str, b: str) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & F.when(differs == 0, True).otherwise(rest_a == rest_b)
 
 
-def deletion_variants(lines: DataFrame) -> DataFrame:
-    """The hashed keys of each line and of all that deleting one word makes of it.
+def deletion_variants(lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """The hashed keys of each line and of all that deleting one word makes of it. Lines
+    of fewer than ``words_per_edit`` words can only be the shorter of two, so nothing is
+    deleted from them.
 
     ``lines`` has ``own`` (place and hash of a line) and ``words``. A key is a sum of
     hashes of each word with its position, so all variants of a line come from running
@@ -67,20 +70,21 @@ def deletion_variants(lines: DataFrame) -> DataFrame:
         before, after = f"before{lane}", f"after{lane}"
         return F.sum(before).over(so_far) - F.col(before) + F.sum(after).over(line) - F.sum(after).over(so_far)
 
-    gaps = words.select(
+    gaps = words.where(F.col("n") >= words_per_edit).select(
         "own", F.col("place").alias("gap"), F.xxhash64(F.col("n") - 1, gap_sum(1), gap_sum(2)).alias("key")
     )
     whole = words.groupBy("own", "n").agg(F.sum("before1").alias("a"), F.sum("before2").alias("b"))
     return gaps.unionByName(whole.select("own", F.lit(-1).alias("gap"), F.xxhash64("n", "a", "b").alias("key")))
 
 
-def earlier_neighbours(lines: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs (``own``, ``partner``) of a line and an earlier one a word away at most.
+def earlier_neighbours(lines: DataFrame, words_per_edit: int, work: Workspace) -> DataFrame:
+    """Pairs (``own``, ``partner``) of a line and an earlier one a word away at most,
+    where the longer holds at least ``words_per_edit`` words.
 
     Lines that agree after a deletion at one position are all a word apart, so each
     is held against the earliest of them only, never against all.
     """
-    variants = work.store(deletion_variants(lines))
+    variants = work.store(deletion_variants(lines, words_per_edit))
     gaps, whole = variants.where("gap >= 0"), variants.where("gap < 0").drop("gap")
     first = work.store(gaps.groupBy("key", "gap").agg(F.min("own").alias("partner"), F.count("*").alias("n")))
     replaced = gaps.join(first.where("n > 1").drop("n"), ["key", "gap"]).select("own", "partner")
@@ -94,23 +98,23 @@ def earlier_neighbours(lines: DataFrame, work: Workspace) -> DataFrame:
     return found
 
 
-def remove_repeated_lines(docs: DataFrame, id_column: str, text: str, fuzzy_words: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_column: str, text: str, words_per_edit: int = 10) -> DataFrame:
     """Remove every line that repeats an earlier one, in any document.
 
-    Lines are compared in lower case, without spaces around them. A line of at least
-    ``fuzzy_words`` words also goes if an earlier one, by id and line number, differs
-    by one word: replaced, added or left out. Shorter lines must be equal, as one word
-    is much of them. Lines without text always stay.
+    Lines are compared in lower case, without white space around them. Two lines also
+    count as the same if one word is replaced, added or left out, provided that the
+    longer one holds at least ``words_per_edit`` words; 1 allows that at any length. The
+    earlier one, by id and line number, stays. Lines without text always stay.
 
     Every document stays, with its columns; its text keeps the other lines in order,
     and may end up empty. Null texts stay null. Rows that are equal in id and text
-    count as one document and stay repeated.
+    count as one document and stay repeated. Documents without an id come first.
     """
     work = Workspace(docs.sparkSession, "lines")
     lines = split_lines(docs, id_column, text).where("x <> ''")
     place = F.struct("id", "text_hash", "line")
     keyed = lines.select(place.alias("place"), F.xxhash64("x").alias("hash"), "x", word_count("x").alias("n"))
-    long_line = F.col("n") >= fuzzy_words
+    long_line = F.col("n") >= words_per_edit - 1
     halves = [F.when(long_line, k).alias(f"half{i}") for i, k in enumerate(half_keys("n"))]
     distinct = work.store(
         keyed.select("place", "hash", *halves)
@@ -122,10 +126,11 @@ def remove_repeated_lines(docs: DataFrame, id_column: str, text: str, fuzzy_word
     )
     shared = work.store(by_half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"))
     alike = work.store(by_half.join(shared, "half", "left_semi").select("first", "hash").distinct())
-    texts = lines.join(alike.select("first.*", "hash"), ["id", "text_hash", "line"])
+    firsts = alike.select(F.col("first.id").alias("first_id"), "first.text_hash", "first.line", "hash")
+    texts = lines.join(firsts, ["text_hash", "line"]).where(F.col("id").eqNullSafe(F.col("first_id")))
     own = F.struct("id", "text_hash", "line", "hash")
     compared = work.store(texts.select(own.alias("own"), F.split("x", " ").alias("words")).dropDuplicates(["own"]))
-    near = earlier_neighbours(compared, work)
+    near = earlier_neighbours(compared, words_per_edit, work)
     gone = distinct.join(near.select(F.col("own.hash").alias("hash"), F.lit(True).alias("near")).distinct(), "hash", "left")
     gone = work.store(gone.where("near or first <> last").select("hash", "first", F.coalesce("near", F.lit(False)).alias("near")))
     work.drop(distinct, shared, alike, compared, near)
@@ -141,19 +146,17 @@ def remove_repeated_lines(docs: DataFrame, id_column: str, text: str, fuzzy_word
 
 def without_lines(docs: DataFrame, repeated: DataFrame, id_column: str, text: str) -> DataFrame:
     """``docs`` without the line numbers that ``repeated`` lists in ``gone``."""
-    marked = docs.withColumn("_text_hash", F.xxhash64(text)).join(
-        repeated.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("gone").alias("_gone")),
-        F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")),
-        "left",
-    )
+    rows = docs.select(other_columns(docs, id_column, text).alias("row"), F.col(id_column).alias("own"), F.col(text).alias("text"))
+    same = F.col("own").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
+    marked = rows.join(repeated, same, "left")
     # walks the lines and the sorted numbers side by side: each number is looked at once
     kept = F.expr(
-        f"""array_join(zip_with(
-            split(`{text}`, '\\n'),
+        """array_join(zip_with(
+            split(text, '\\n'),
             flatten(zip_with(
-                array_insert(_gone, 1, -1), array_append(_gone, size(split(`{text}`, '\\n'))),
+                array_insert(gone, 1, -1), array_append(gone, size(split(text, '\\n'))),
                 (low, high) -> array_append(array_repeat(false, high - low - 1), true))),
             (x, gone) -> if(gone, null, x)), '\\n')"""
     )
-    changed = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)
-    return marked.withColumn("_kept", changed).select(*[F.col("_kept").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    changed = marked.select("row", "own", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("left"))
+    return changed.select(*restored(changed, docs.columns, "row", **{id_column: "own", text: "left"}))

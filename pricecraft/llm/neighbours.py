@@ -2,121 +2,162 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecraft.llm.workspace import Workspace
 
-SCHEMA = "query_id long, vec_id long, score double"
+BOUNDED = "query_id long, vec_id long, low double, high double"
+
 
+@lru_cache(maxsize=8)
+def rotation(dimension: int, bits: int, seed: int = 7) -> np.ndarray:
+    """Turns vectors into ``bits`` components at random, the same wherever it is made.
 
-def rotation(dimension: int, seed: int = 7) -> np.ndarray:
-    """A random orthogonal matrix, the same wherever it is made."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimension, dimension)))
-    return q * np.sign(np.diag(r))
+    Its rows are orthonormal, so inner products stay as they are. It is what a random
+    rotation does to vectors that were filled up with zeros.
+    """
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((max(bits, dimension), dimension)))
+    return (q * np.sign(np.diag(r))).T
 
 
-def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed sign bits of rotated unit vectors, and the inner product of each
+def encode(vectors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Packed sign bits of turned unit vectors, and the inner product of each
     vector with the corner of the cube that its bits name."""
-    turned = vectors @ turn
-    corner = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
+    turned = vectors @ rotation(vectors.shape[1], bits)
+    corner = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
     return np.packbits(turned > 0, axis=1), corner
 
 
-def estimate(query: np.ndarray, codes: np.ndarray, corner: np.ndarray, turn: np.ndarray, confidence: float):
-    """Estimated inner products of queries with encoded vectors, and error bounds.
+def signs_of(codes: np.ndarray, dimension: int, bits: int) -> np.ndarray:
+    """The corners of the cube that codes name, as unit vectors."""
+    width = max(bits, dimension)
+    return (np.unpackbits(codes, axis=1, count=width).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(width))
+
+
+def estimate(query: np.ndarray, signs: np.ndarray, corner: np.ndarray, confidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of turned queries with encoded vectors, and error bounds.
 
     The product with the corner, over the vector's own product with it, has the
-    right mean. Its error shrinks with the root of the dimension; ``confidence``
+    right mean. Its error shrinks with the root of the number of bits; ``confidence``
     says how many of its standard deviations the bound covers.
     """
-    dimension = turn.shape[0]
-    signs = np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1
-    products = (query @ turn).astype(np.float32) @ signs.T / np.sqrt(dimension)
-    spread = np.sqrt(np.maximum(0, 1 - corner**2) / max(1, dimension - 1)) / corner
-    return products / corner, confidence * spread
+    spread = np.sqrt(np.maximum(0, 1 - corner**2) / max(1, signs.shape[1] - 1)) / corner
+    return query.astype(np.float32) @ signs.T / corner, confidence * spread
 
 
-def nearest(
-    vectors: DataFrame, id_column: str, vector: str, is_query: str, k: int = 5, confidence: float = 4.0, block_rows: int = 8192
-) -> DataFrame:
-    """The ``k`` vectors of largest cosine for each row that satisfies the SQL
-    condition ``is_query``, among all other rows.
+def inner_product(a: str | Column, b: str | Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
-    Every vector is held as one bit for each dimension after a random rotation,
-    with one correction scalar. The estimates and their error bounds decide which
-    vectors can still be among the nearest; only those are compared exactly, in
-    double precision. A bound fails about once in 16,000 vectors at the default
-    ``confidence``, so nearly all true neighbours are found.
-
-    Queries and vectors are dealt into blocks, and each pair of blocks is one
-    small task that returns its best ``k`` only. Null vectors, zero vectors and
-    those with null or non-finite components take no part; vectors are compared
-    with others of their length. Ties go to the smaller id. Returns ``query_id``,
-    ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows where there
-    are fewer vectors.
-    """
-    work = Workspace(vectors.sparkSession, "neighbours")
+
+def usable_vectors(vectors: DataFrame, id_column: str, vector: str, is_query: str) -> DataFrame:
+    """``id``, ``v`` (double), ``norm``, ``length`` and ``asked`` of all vectors that have
+    a direction: not null or zero, and without null or non-finite components."""
     component = F.transform(F.col(vector), lambda x: x.cast("double"))
-    usable = vectors.select(
-        F.col(id_column).cast("long").alias("id"), component.alias("v"), F.expr(is_query).alias("asked")
-    ).where(
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), component.alias("v"), F.expr(is_query).alias("asked"))
+    usable = rows.where(
         "id is not null and v is not null and size(v) > 0 and exists(v, x -> x <> 0)"
         " and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
-    usable = work.store(usable.withColumn("length", F.size("v")))
+    return usable.withColumns({"length": F.size("v"), "norm": F.sqrt(inner_product("v", "v"))})
+
+
+def with_code(usable: DataFrame, bits: int) -> DataFrame:
+    """``id``, ``length``, the packed code and its correction scalar of each vector."""
+
+    @F.pandas_udf("struct<code: binary, corner: double>")
+    def coded(vectors: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"code": [b""] * len(vectors), "corner": 0.0})
+        for _, same in vectors.groupby(vectors.map(len)):
+            codes, corner = encode(_unit(np.stack(same.to_numpy())), bits)
+            out.loc[same.index, "code"] = pd.Series([c.tobytes() for c in codes], index=same.index, dtype=object)
+            out.loc[same.index, "corner"] = corner
+        return out
+
+    return usable.select("id", "length", coded("v").alias("c")).select("id", "length", "c.code", "c.corner")
+
+
+def candidates(usable: DataFrame, work: Workspace, k: int, bits: int, confidence: float, block_rows: int) -> DataFrame:
+    """Pairs (``query_id``, ``vec_id``) that may be among the ``k`` nearest.
+
+    Queries and codes are dealt into blocks, and each pair of blocks is one small task.
+    A vector stays while its upper bound reaches the lower bound of the query's ``k``-th
+    best, first within its block and then over all blocks.
+    """
     count = usable.agg(F.count("*").alias("n"), F.count_if("asked").alias("asked")).first()
     blocks, query_blocks = 1 + count["n"] // block_rows, 1 + count["asked"] // block_rows
-    place = F.xxhash64("id")
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return rows.select(
-            "id", "v", "length", F.pmod(place, F.lit(parts)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-        )
+        number = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+        return rows.withColumns({own: number, other: F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))})
 
-    asked = dealt(usable.where("asked"), "query_block", query_blocks, "block", blocks)
-    known = dealt(usable, "block", blocks, "query_block", query_blocks)
+    asked = dealt(usable.where("asked").select("id", "length", "v"), "query_block", query_blocks, "block", blocks)
+    known = dealt(work.store(with_code(usable, bits)), "block", blocks, "query_block", query_blocks)
 
-    def best(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        return search_block(queries, rows, k, confidence)
+    def bounded(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        return search_block(queries, rows, k, bits, confidence)
 
     keys = ["length", "block", "query_block"]
-    found = asked.groupBy(*keys).cogroup(known.groupBy(*keys)).applyInPandas(best, SCHEMA)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int, confidence: float) -> pd.DataFrame:
-    """The best ``k`` rows of one block for each query of another."""
-    if queries.empty or rows.empty:
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    vectors, ids = np.stack(rows["v"].to_numpy()), rows["id"].to_numpy()
-    asked, query_ids = np.stack(queries["v"].to_numpy()), queries["id"].to_numpy()
-    unit, lengths = _unit(vectors)
-    query_unit, query_lengths = _unit(asked)
-    turn = rotation(vectors.shape[1])
-    codes, corner = encode(unit, turn)
-    out = []
-    for start in range(0, len(asked), 256):
-        part = slice(start, start + 256)
-        guess, error = estimate(query_unit[part], codes, corner, turn, confidence)
-        guess[query_ids[part][:, None] == ids[None, :]] = -np.inf
-        low = guess - error
-        kth = np.partition(low, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(low), -np.inf)
-        worth = (guess + error >= kth[:, None]) & np.isfinite(guess)
-        for i, chosen in enumerate(worth):
-            near = np.flatnonzero(chosen)
-            # summed row by row, so that equal vectors have equal scores
-            score = (vectors[near] * asked[start + i]).sum(axis=1) / (lengths[near] * query_lengths[start + i])
-            first = np.lexsort((ids[near], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query_ids[start + i], "vec_id": ids[near][first], "score": score[first]}))
+    found = asked.groupBy(*keys).cogroup(known.groupBy(*keys)).applyInPandas(bounded, BOUNDED)
+    query = Window.partitionBy("query_id")
+    placed = found.withColumn("place", F.row_number().over(query.orderBy(F.desc("low"))))
+    least = F.max(F.when(F.col("place") == k, F.col("low"))).over(query)
+    return placed.withColumn("least", least).where("least is null or high >= least").select("query_id", "vec_id")
+
+
+def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int, bits: int, confidence: float) -> pd.DataFrame:
+    """What one block of codes may add to the nearest of each query, with bounds."""
+    out = [pd.DataFrame({"query_id": [], "vec_id": [], "low": [], "high": []})]
+    if len(queries) and len(rows):
+        ids, query_ids = rows["id"].to_numpy(), queries["id"].to_numpy()
+        asked = _unit(np.stack(queries["v"].to_numpy()))
+        dimension = asked.shape[1]
+        codes = np.frombuffer(b"".join(rows["code"]), dtype=np.uint8).reshape(len(ids), -1)
+        signs, corner = signs_of(codes, dimension, bits), rows["corner"].to_numpy()
+        for start in range(0, len(asked), 256):
+            part = slice(start, start + 256)
+            guess, error = estimate(asked[part] @ rotation(dimension, bits), signs, corner, confidence)
+            guess[query_ids[part][:, None] == ids[None, :]] = -np.inf
+            low = guess - error
+            kth = np.partition(low, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(low), -np.inf)
+            query, row = np.nonzero((guess + error >= kth[:, None]) & np.isfinite(guess))
+            out.append(pd.DataFrame({"query_id": query_ids[part][query], "vec_id": ids[row], "low": low[query, row], "high": (guess + error)[query, row]}))
     return pd.concat(out, ignore_index=True)
 
 
-def _unit(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.sqrt((vectors * vectors).sum(axis=1))
-    return vectors / lengths[:, None], lengths
+def nearest(
+    vectors: DataFrame, id_column: str, vector: str, is_query: str, k: int = 5, bits: int = 1024, confidence: float = 2.5, block_rows: int = 8192
+) -> DataFrame:
+    """The ``k`` vectors of largest cosine for each row that satisfies the SQL
+    condition ``is_query``, among all other rows.
+
+    Every vector is held as the sign bits that a random rotation gives it, with one
+    correction scalar. The estimates and their error bounds decide which vectors can
+    still be among the nearest. Only those, a few in a hundred at most, are fetched and
+    compared exactly, in double precision. A bound fails about once in 160 vectors at the
+    default ``confidence``, but rarely where it matters, so nearly all true neighbours are
+    found. ``bits`` is at least the length of the vectors.
+
+    Null vectors, zero vectors and those with null or non-finite components take no part;
+    vectors are compared with others of their length. Ties go to the smaller id. Ids must
+    tell rows apart. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
+    fewer than ``k`` rows where there are fewer vectors.
+    """
+    work = Workspace(vectors.sparkSession, "neighbours")
+    usable = work.store(usable_vectors(vectors, id_column, vector, is_query))
+    pairs = candidates(usable, work, k, bits, confidence, block_rows)
+    asked = usable.select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.col("norm").alias("query_norm"))
+    known = usable.select(F.col("id").alias("vec_id"), "v", "norm")
+    # summed in the same order for each pair, so that equal vectors have equal scores
+    score = inner_product("v", "q") / (F.col("norm") * F.col("query_norm"))
+    scored = pairs.join(asked, "query_id").join(known, "vec_id").select("query_id", "vec_id", score.alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]

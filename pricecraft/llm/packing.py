@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecraft.llm.workspace import Workspace, numbered
+from pricecraft.llm.workspace import Workspace, numbered, other_columns, restored
 
 STEPS = 512  # lengths told apart between one power of two and the next
 
@@ -65,17 +65,23 @@ def pack(rows: DataFrame, key: str, length: str, budget: int = 1 << 17, buckets:
     each batch); columns of these names in ``rows`` are replaced.
     """
     Workspace(rows.sparkSession, "packing")
-    rows = rows.drop("bucket", "padded_length", "batch", "place")
+    columns = [c for c in rows.columns if c not in ("bucket", "padded_length", "batch", "place")]
     size = F.greatest(F.coalesce(F.col(length), F.lit(0)), F.lit(0)).cast("long")
+    rows = rows.select(other_columns(rows, key).alias("row"), F.col(key).alias("key"), size.alias("size"))
+    size = F.col("size")
     power = F.greatest(F.floor(F.log2(F.greatest(size, F.lit(1)).cast("double"))) - int(np.log2(STEPS)), F.lit(0))
     cell = F.struct(power.alias("power"), F.call_function("shiftright", size, power.cast("int")).alias("step"))
     histogram = rows.groupBy(cell.alias("cell")).agg(F.max(size).alias("longest"), F.count("*").alias("n")).collect()
     histogram.sort(key=lambda c: c["longest"])
     longest, counts = (np.array([c[x] for c in histogram], dtype=np.int64) for x in ("longest", "n"))
     bounds = F.array(*[F.lit(b).cast("long") for b in optimal_bounds(longest, counts, buckets)]).cast("array<long>")
-    placed = rows.withColumn("bucket", F.size(F.filter(bounds, lambda b: b < size)))
-    placed = numbered(placed, ["bucket"], key, int(counts.sum()), "place").withColumn("padded_length", F.get(bounds, F.col("bucket")))
+    placed = rows.select("row", "key", F.size(F.filter(bounds, lambda b: b < size)).alias("bucket"))
+    placed = numbered(placed, ["bucket"], "key", int(counts.sum()), "place").withColumn("padded_length", F.get(bounds, F.col("bucket")))
     fits = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))), F.lit(1))
-    return placed.withColumn("batch", F.floor(F.col("place") / fits)).withColumn("place", F.col("place") % fits).select(
-        *rows.columns, "bucket", "padded_length", "batch", "place"
+    return placed.select(
+        *restored(placed, columns, "row", **{key: "key"}),
+        "bucket",
+        "padded_length",
+        F.floor(F.col("place") / fits).alias("batch"),
+        (F.col("place") % fits).alias("place"),
     )

@@ -19,7 +19,9 @@ from pricecraft.llm.workspace import Workspace, other_columns, restored
 UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|[。！？｡]|(?=\n)|\Z)")
 # Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
 UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-SOLID_WORDS = 5  # what is shorter repeats by chance
+
+
+SOLID_WORDS = 5  # a shorter sentence recurs by chance, also beside another short one
 
 
 def units(text: str) -> list[tuple[int, int, list[str]]]:
@@ -33,13 +35,14 @@ def word_count(words: list[str]) -> int:
     return len(words) if all(map(str.isascii, words)) else sum(max(1, len(UNSPACED.findall(w))) for w in words)
 
 
-def groups(text: str, pieces: list[tuple[int, int, list[str]]], sizes: list[int], least_words: int) -> tuple[set, list]:
+def groups(text: str, pieces: list[tuple[int, int, list[str]]], sizes: list[int], least_words: int, line_words: int) -> tuple[set, list]:
     """Units that are compared together, as pairs of the first and the last one.
 
-    First, the whole lines and paragraphs that are solid but hold less than
-    ``least_words``. Second, in order, all groups of several units: those among the
+    First, the whole lines and paragraphs of ``line_words`` that hold less than ``least_words``. Second, in order, all groups of several units: those among the
     first, and each short unit with the fewest before or after it that make it solid.
+    Where less than ``SOLID_WORDS`` are asked for, that many make a unit solid.
     """
+    solid = min(SOLID_WORDS, least_words)
     if not pieces:
         return set(), []
     before = [0, *accumulate(sizes)]
@@ -47,35 +50,35 @@ def groups(text: str, pieces: list[tuple[int, int, list[str]]], sizes: list[int]
     whole = set()
     for level in (1, 2):  # a line break, a blank line
         edges = [i for i, n in enumerate(breaks) if n >= level]
-        whole |= {(a, b - 1) for a, b in pairwise(edges) if SOLID_WORDS <= before[b] - before[a] < least_words}
+        whole |= {(a, b - 1) for a, b in pairwise(edges) if line_words <= before[b] - before[a] < least_words}
     several = {g for g in whole if g[0] < g[1]}
     for i, size in enumerate(sizes):
-        if size < SOLID_WORDS:
-            if before[i] + SOLID_WORDS <= before[-1]:
-                several.add((i, bisect_left(before, before[i] + SOLID_WORDS) - 1))
-            if before[i + 1] >= SOLID_WORDS:
-                several.add((bisect_right(before, before[i + 1] - SOLID_WORDS) - 1, i))
+        if size < solid:
+            if before[i] + solid <= before[-1]:
+                several.add((i, bisect_left(before, before[i] + solid) - 1))
+            if before[i + 1] >= solid:
+                several.add((bisect_right(before, before[i + 1] - solid) - 1, i))
     return whole, sorted(several)
 
 
-def digests(text: str, least_words: int) -> np.ndarray:
+def digests(text: str, least_words: int, line_words: int) -> np.ndarray:
     """A digest of each unit, then of each group of several units."""
     pieces = units(text)
     lines = [" ".join(u[2]) for u in pieces]
-    _, several = groups(text, pieces, [word_count(u[2]) for u in pieces], least_words)
+    _, several = groups(text, pieces, [word_count(u[2]) for u in pieces], least_words, line_words)
     joined = ("\n".join(lines[a : b + 1]) for a, b in several)
     return np.array([xxhash.xxh64_intdigest(x) for x in chain(lines, joined)], dtype=np.uint64).view(np.int64)
 
 
-def repeated_runs(text: str, repeated: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+def repeated_runs(text: str, repeated: np.ndarray, least_words: int, line_words: int) -> list[tuple[int, int]]:
     """Spans of the repeated passages, where ``repeated`` numbers the digests that
     occur earlier."""
     pieces = units(text)
     sizes = [word_count(u[2]) for u in pieces]
-    whole, several = groups(text, pieces, sizes, least_words)
+    whole, several = groups(text, pieces, sizes, least_words, line_words)
     again = sorted(int(i) for i in repeated if i < len(pieces))
     together = {several[i - len(pieces)] for i in repeated if i >= len(pieces)}
-    counted = {i for i in again if sizes[i] >= SOLID_WORDS}.union(*(range(a, b + 1) for a, b in together))
+    counted = {i for i in again if sizes[i] >= min(SOLID_WORDS, least_words)}.union(*(range(a, b + 1) for a, b in together))
     alone = whole & (together | {(i, i) for i in again})
     gone = set().union(*(range(a, b + 1) for a, b in alone))
     for run in adjacent(again):
@@ -89,16 +92,18 @@ def adjacent(numbers: list[int]) -> list[list[int]]:
     return [[n for _, n in run] for _, run in groupby(enumerate(numbers), lambda x: x[1] - x[0])]
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_words: int = 15) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_words: int = 8, line_words: int = 3) -> DataFrame:
     """Cut out passages that an earlier document, or the same one, already has.
 
-    Lines are cut into sentences, which are compared by the digest of their words in
-    lower case. The earliest occurrence of each, by id and position, stays. Adjacent
-    repeated units form a passage; it goes if it holds ``least_words``. A whole line or
-    paragraph that repeats goes from five words on. Units of fewer words count where
-    they repeat together with those beside them, so short phrases that recur by chance
-    stay. In scripts without spaces each character counts as a word. A shared passage
-    that starts or ends within a sentence keeps that sentence.
+    Every whole line or paragraph goes that an earlier one repeats, from ``line_words``
+    on. So do repeated sentences within lines, if those that stand together hold
+    ``least_words``. Shorter ones recur by chance; sentences of a few words count where
+    they repeat together with those beside them. With both at 1, every repeated sentence
+    goes. The earliest occurrence, by id and position, stays.
+
+    Units are compared by the digest of their words in lower case. In scripts without
+    spaces each character counts as a word. A shared passage that starts or ends within
+    a sentence keeps that sentence.
 
     Every document stays, with its columns and what is left of its text. ``removed``
     (array of ``start`` and ``end``) gives the spans that went, in characters of the
@@ -110,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_w
     @F.pandas_udf("array<long>")
     def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([digests(t, least_words) for t in batch])
+            yield pd.Series([digests(t, least_words, line_words) for t in batch])
 
     whole = F.coalesce(F.col(text), F.lit(""))
     hashed = work.store(docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), hashes(whole).alias("digests")))
@@ -131,7 +136,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, least_w
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
         for t, numbers in zip(texts, repeated, strict=True):
-            runs = repeated_runs(t, numbers, least_words) if numbers is not None and len(numbers) else []
+            runs = repeated_runs(t, numbers, least_words, line_words) if numbers is not None and len(numbers) else []
             edges = [0, *(x for run in runs for x in run), len(t)]
             kept.append("".join(t[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             removed.append([{"start": a, "end": b} for a, b in runs])

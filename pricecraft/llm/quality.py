@@ -112,8 +112,8 @@ def fit(examples: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate:
 def graded_examples(docs: DataFrame, ratings: DataFrame, id_column: str, text: str, grade: str, most: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Features and grades of at most ``most`` rated documents, picked by the hash
     of their id. A document with several ratings counts with its lowest."""
-    rated = ratings.where(F.col(grade).isNotNull() & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_id"))
-    picked = rated.agg(F.min(grade).alias("_grade")).orderBy(F.xxhash64("_id"), "_id").limit(most)
+    rated = ratings.where(F.col(grade).isNotNull() & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("rated"))
+    picked = rated.agg(F.min(grade).alias("grade")).orderBy(F.xxhash64("rated"), "rated").limit(most)
 
     @F.pandas_udf("binary")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -121,10 +121,10 @@ def graded_examples(docs: DataFrame, ratings: DataFrame, id_column: str, text: s
         for batch in batches:
             yield pd.Series([hashed_features(t, known).tobytes() for t in batch])
 
-    whole = F.coalesce(F.col(text), F.lit(""))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # at most ``most`` short rows are sent out
-    rows = docs.join(F.broadcast(picked), F.col(id_column) == F.col("_id")).select(features(whole).alias("x"), "_grade").collect()
-    return [np.frombuffer(r["x"], dtype=np.int32) for r in rows], np.array([r["_grade"] for r in rows], dtype=np.int64)
+    rows = texts.join(F.broadcast(picked), F.col("id") == F.col("rated")).select(features("text").alias("x"), "grade").collect()
+    return [np.frombuffer(r["x"], dtype=np.int32) for r in rows], np.array([r["grade"] for r in rows], dtype=np.int64)
 
 
 def train(docs: DataFrame, ratings: DataFrame, id_column: str, text: str, grade: str, most: int = 12_000) -> OrdinalModel:
@@ -141,21 +141,25 @@ def select_graded(docs: DataFrame, text: str, model: OrdinalModel, wanted: int,
     least ``least``, each with its ``expected_grade`` and this ``probability``.
 
     Null counts as an empty text, which has no features, so the thresholds alone
-    grade it. Repeated rows stay repeated. Columns of the two names are replaced.
+    grade it. Repeated rows stay repeated. Columns of the two names are replaced. Where
+    no rating reached ``wanted``, the model can't tell who does: all documents stay, with
+    a null probability.
     """
+    if wanted > len(model.thresholds):
+        least = 0.0
 
     @F.pandas_udf("struct<expected: double, reached: double>")
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = TokenHashes()
         for batch in batches:
             tails = model.at_least(np.array([model.score(hashed_features(t, known)) for t in batch], dtype=float))
-            reached = tails[:, wanted - 1] if 0 < wanted <= tails.shape[1] else np.full(len(batch), float(wanted <= 0))
+            reached = tails[:, wanted - 1] if 0 < wanted <= tails.shape[1] else np.full(len(batch), 1.0 if wanted <= 0 else None)
             yield pd.DataFrame({"expected": tails.sum(axis=1), "reached": reached})
 
     rest = other_columns(docs, text)
     found = docs.select(rest.alias("_row"), F.col(text).alias("_text"), grade(F.coalesce(F.col(text), F.lit(""))).alias("_grade"))
     columns = [c for c in docs.columns if c not in ("expected_grade", "probability")]
-    return found.where(F.col("_grade.reached") >= least).select(
+    return found.where(F.coalesce("_grade.reached", F.lit(0.0)) >= least).select(
         *restored(found, columns, "_row", **{text: "_text"}),
         F.col("_grade.expected").alias("expected_grade"),
         F.col("_grade.reached").alias("probability"),

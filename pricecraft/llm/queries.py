@@ -29,6 +29,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary(tokenizers: str | None = None) -> dict[bytes, int]:
+    """The ranks of the vocabulary that texts are encoded by. ``tokenizers`` is the
+    folder of vocabulary files, by default TOKENIZER_DIR."""
+    return bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
 def grades(labels: DataFrame) -> DataFrame:
     """Ratings as grades: 0 for toxic documents, 1 for poor ones, 2 for good ones."""
     return labels.select("doc_id", F.expr("case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end").alias("grade"))
@@ -74,10 +80,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of each document's token ids and of what they decode to.
-
-    ``tokenizers`` is the folder of vocabulary files, by default TOKENIZER_DIR."""
-    ranks = bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """Digests of each document's token ids and of what they decode to."""
+    ranks = vocabulary(tokenizers)
     encoded = bpe.with_token_ids(table(spark, folder, "documents").select("doc_id", "text"), "text", ranks)
     decoded = bpe.with_decoded_bytes(encoded.select("doc_id", "ids"), "ids", ranks)
     return decoded.select(
@@ -89,7 +93,7 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizers: str | None
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's training batch, where a token is a byte of the text."""
+    """Every document's training batch for a model that reads bytes: each is a token."""
     rows = table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_tokens"))
     # stored, so that the texts are read once only
     return packing.pack(Workspace(spark, "lengths").store(rows), "doc_id", "n_tokens")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecraft.llm.workspace import Workspace, numbered
+from pricecraft.llm.workspace import Workspace, numbered, other_columns, restored
 
 # Sizes of the atoms in order, as an array column ``sizes``, are cut into at
 # most ``shards`` contiguous shards. ``fill`` is the greedy check: it fills one
@@ -47,15 +47,15 @@ def minimax_shards(rows: DataFrame, key: str, size: str, group: str, shards: int
     ``key`` alone). Columns of these names in ``rows`` are replaced.
     """
     work = Workspace(rows.sparkSession, "shards")
-    rows = rows.drop("shard", "slot")
+    columns = [c for c in rows.columns if c not in ("shard", "slot")]
     weight = F.coalesce(F.col(size), F.lit(0)).cast("long")
     atom = F.floor((F.xxhash64(group) / F.lit(2.0**64) + 0.5) * atoms).cast("int")
-    placed = work.store(rows.withColumn("_atom", atom).withColumn("_weight", weight))
-    sizes = placed.groupBy("_atom").agg(F.sum("_weight").alias("size"), F.count("*").alias("n"))
+    placed = work.store(rows.select(other_columns(rows, key).alias("row"), F.col(key).alias("key"), atom.alias("atom"), weight.alias("weight")))
+    sizes = placed.groupBy("atom").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
     # one row: at most ``atoms`` sizes in order; stored, so that it is not sorted anew for each step
     ordered = work.store(
         sizes.agg(
-            F.sort_array(F.collect_list(F.struct("_atom", "size"))).alias("atoms"),
+            F.sort_array(F.collect_list(F.struct("atom", "size"))).alias("atoms"),
             F.sum("size").alias("total"),
             F.max("size").alias("largest"),
             F.sum("n").alias("n"),
@@ -64,10 +64,11 @@ def minimax_shards(rows: DataFrame, key: str, size: str, group: str, shards: int
     # a lambda holds the capacity, so that it is searched for only once
     fill = FILL.format(capacity="capacity")
     first = F.expr(f"transform(array({_search(shards)}), capacity -> {fill}.cuts)[0]")
-    cuts = ordered.select("n", F.transform(first, lambda i: F.col("atoms")[i]["_atom"]).alias("cuts")).first()
+    cuts = ordered.select("n", F.transform(first, lambda i: F.col("atoms")[i]["atom"]).alias("cuts")).first()
     starts = F.array(*[F.lit(c) for c in cuts["cuts"] or []]).cast("array<int>")
-    shard = F.size(F.filter(starts, lambda c: c <= F.col("_atom")))
-    return numbered(placed.withColumn("shard", shard).drop("_atom", "_weight"), ["shard"], key, cuts["n"] or 0, "slot")
+    shard = F.size(F.filter(starts, lambda c: c <= F.col("atom")))
+    slots = numbered(placed.select("row", "key", shard.alias("shard")), ["shard"], "key", cuts["n"] or 0, "slot")
+    return slots.select(*restored(slots, columns, "row", **{key: "key"}), "shard", "slot")
 
 
 def _search(shards: int) -> str:

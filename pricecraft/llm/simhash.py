@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecraft.llm.workspace import Workspace, connected
+from pricecraft.llm.workspace import Workspace, connected, other_columns, restored
 
 BITS = 64
 HASH_SEED = 42
@@ -56,9 +56,10 @@ def near_groups(docs: DataFrame, id_column: str, text: str, max_distance: int =
     fingerprint 0 and are linked like any other; repeated rows stay repeated.
     """
     work = Workspace(docs.sparkSession, "simhash")
-    bits = work.store(with_fingerprint(docs.select(id_column, text), text, shingle_words).select(id_column, "fingerprint"))
-    groups = least_of_groups(bits.groupBy("fingerprint").agg(F.min(id_column).alias("first")), max_distance, work)
-    return bits.join(groups, "fingerprint").select(id_column, "fingerprint", F.col("least").alias("component_id"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    bits = work.store(with_fingerprint(rows, "text", shingle_words).select("id", "fingerprint"))
+    groups = least_of_groups(bits.groupBy("fingerprint").agg(F.min("id").alias("first")), max_distance, work)
+    return bits.join(groups, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", F.col("least").alias("component_id"))
 
 
 def least_of_groups(firsts: DataFrame, max_distance: int, work: Workspace) -> DataFrame:
@@ -86,12 +87,13 @@ def keep_one_of_each_group(docs: DataFrame, id_column: str, text: str, max_dista
     own = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
     bits = with_fingerprint(docs.select(own.alias("own"), F.col(text).alias("text")), "text", shingle_words)
     groups = least_of_groups(bits.groupBy("fingerprint").agg(F.min("own").alias("first")), max_distance, work)
-    kept = groups.select(F.col("least.id").alias("_kept"), F.col("least.text_hash").alias("_kept_hash")).distinct()
-    marked = docs.withColumn("_text_hash", F.xxhash64(text))
-    same = F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_hash"))
-    order = Window.partitionBy(id_column, "_text_hash").orderBy("_text_hash")
-    joined = marked.join(kept, same, "left_semi")
-    return joined.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").select(*docs.columns)
+    kept = groups.select(F.col("least.id").alias("kept"), F.col("least.text_hash").alias("kept_hash")).distinct()
+    rows = docs.select(other_columns(docs, id_column, text).alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    joined = rows.join(kept, F.col("id").eqNullSafe(F.col("kept")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+    order = Window.partitionBy("id", "text_hash").orderBy("text_hash")
+    single = joined.withColumn("copy", F.row_number().over(order)).where("copy = 1")
+    return single.select(*restored(single, docs.columns, "row", **{id_column: "id", text: "text"}))
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int, work: Workspace) -> DataFrame:

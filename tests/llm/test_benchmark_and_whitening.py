@@ -156,7 +156,8 @@ def test_whitening_matches_the_exact_covariance(spark, rank, components, monkeyp
     got, want = np.stack(frame["whitened"]), (apart / 500) @ vectors / np.sqrt(values)
     assert np.allclose(np.abs(got), np.abs(want), atol=1e-9)
     assert np.allclose(frame["explained"].iloc[0], values / np.trace(covariance), rtol=1e-10)
-    assert frame["identity_error"].max() < 1e-10
+    # double precision, times how much more the first component varies than the last
+    assert frame["identity_error"].max() < np.finfo(float).eps * len(exact[0]) * values[0] / values[-1]
 
 
 def test_whitening_of_odd_tables(spark):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -135,6 +136,22 @@ def test_nearest_vectors_match_brute_force(spark):
     assert list(found[found["query_id"] == 100].sort_values("rank")["vec_id"]) == [3, 101, 102, 103, 104]
 
 
+def test_codes_leave_few_vectors_to_compare(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((40, 64))
+    vectors = centres[rng.integers(0, 40, 3000)] + rng.standard_normal((3000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    work = neighbours.Workspace(spark, "codes")
+    usable = work.store(neighbours.usable_vectors(df, "vec_id", "v", "vec_id % 50 = 0"))
+    assert neighbours.candidates(usable, work, 5, 1024, 2.5, 1000).count() <= 0.1 * 60 * 3000
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(df, "vec_id", "v", "vec_id % 50 = 0").collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    scores = unit[::50] @ unit.T
+    scores[np.arange(60), np.arange(0, 3000, 50)] = -9
+    true = {(50 * q, int(v)) for q, row in enumerate(scores) for v in np.argsort(-row)[:5]}
+    assert len(found & true) >= 0.95 * len(true) == 0.95 * len(found)
+
+
 def test_phrase_fingerprints_tell_shared_text(docs):
     out = {r["doc_id"]: r["fingerprint"] for r in phrases.with_phrase_fingerprint(docs, "text").collect()}
     assert out[0] == out[60] == out[61] and out[62] == out[64] == "ffff" * phrases.SLOTS
@@ -146,25 +163,27 @@ def test_phrase_fingerprints_tell_shared_text(docs):
     assert (alone == whole).all()  # neighbours in a batch have no influence
 
 
-def test_repeated_lines_match_brute_force(spark):
-    rng = random.Random(5)
-    long = [words(rng, n) for n in (10, 11, 12, 15, 40)]
-    pool = [*long, "short one", "Short One ", "other one", "", "  "]
+@pytest.mark.parametrize("per_edit", [10, 1])
+def test_repeated_lines_match_brute_force(spark, per_edit):
+    rng = random.Random(per_edit)
+    long = [words(rng, n) for n in (3, 8, 9, 10, 11, 12, 15, 40)]
+    pool = [*long, "short one", "Short One \r", "\tother one", "", "  ", "\r"]
     for line in long:
         parts = line.split()
-        pool.append(" ".join([*parts[:4], "changed", *parts[5:]]))
+        pool.append(" ".join([*parts[:2], "changed", *parts[3:]]))
         pool.append(" ".join([*parts[:-1], "end"]))
         pool.append(" ".join([parts[0], "more", *parts[1:]]))
-        pool.append(" ".join(parts[:3] + parts[4:]))
+        pool.append(" ".join(parts[:1] + parts[2:]))
         pool.append(" ".join(["two", *parts[1:-1], "changes"]))
     rows = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randint(0, 6))), "x") for i in range(40)]
     rows += [(40, None, None), rows[7]]
+    rows[0] = (None, rows[0][1], "x")  # comes first
     df = spark.createDataFrame(rows, "doc_id long, text string, line string")
 
     def near(a, b):
-        a, b = a.split(" "), b.split(" ")
-        if len(a) > len(b):
-            a, b = b, a
+        a, b = sorted((a.split(" "), b.split(" ")), key=len)
+        if len(b) < per_edit:
+            return False
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
         return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
@@ -173,15 +192,13 @@ def test_repeated_lines_match_brute_force(spark):
     for i, text, _ in rows[:41]:
         kept = []
         for line in (text or "").split("\n"):
-            key = line.strip(" ").lower()
-            if not key:
-                kept.append(line)
-                continue
-            if not any(key == s or (min(key.count(" "), s.count(" ")) >= 9 and near(key, s)) for s in seen):
+            key = line.strip(" \t\r").lower()
+            if not key or not any(key == s or near(key, s) for s in seen):
                 kept.append(line)
-            seen.append(key)
+            if key:
+                seen.append(key)
         want[i] = None if text is None else "\n".join(kept)
-    out = lines.remove_repeated_lines(df, "doc_id", "text")
+    out = lines.remove_repeated_lines(df, "doc_id", "text", per_edit)
     assert out.columns == df.columns
     got = [(r["doc_id"], r["text"]) for r in out.collect()]
     assert len(got) == len(rows)
@@ -261,6 +278,52 @@ def test_batches_hold_the_budget(spark):
         assert len(part) == 1 or part["padded_length"].sum() <= 8000
 
 
+def test_every_repeated_sentence_goes_on_request(spark):
+    rng = random.Random(11)
+    pool = [words(rng, n).capitalize() + "." for n in (1, 2, 4, 5, 12, 14, 30)] + ["Éa ß.", "漢字。", "no end"]
+    texts = ["\n".join(" ".join(rng.choice(pool) for _ in range(rng.randint(1, 3))) for _ in range(rng.randint(0, 4))) for _ in range(30)]
+    df = spark.createDataFrame([*enumerate(texts), (30, None), (4, texts[4])], "doc_id long, text string")
+    seen, want = set(), {30: (None, 0)}
+    for i, text in enumerate(texts):
+        left, gone = [], 0
+        for line in text.split("\n"):
+            kept = []
+            for part in re.findall(r".+?(?:[.](?=\s)|。|$)", line):
+                key = " ".join(part.lower().split())
+                gone += key in seen
+                kept += [] if key in seen else [key]
+                seen.add(key)
+            left += kept
+        want[i] = " ".join(left), gone
+    out = passages.remove_repeated_passages(df, "doc_id", "text", least_words=1, line_words=1).collect()
+    assert len(out) == 32
+    for r in out:
+        assert (None if r["text"] is None else " ".join(r["text"].lower().split())) == want[r["doc_id"]][0]
+        assert (len(r["removed"]) > 0) == (want[r["doc_id"]][1] > 0)
+
+
+def test_repeated_lines_of_any_length_and_long_sentences_go(spark):
+    rng = random.Random(14)
+    sentences = [words(rng, n).capitalize() + "." for n in (8, 12, 20)]
+    short = ["Three words here.", "A line of four", "One more line of six words"]
+    # a line is one short phrase, or own words with long sentences between them
+    texts = []
+    for i in range(40):
+        mixed = [f"{rng.choice(sentences)} Own{i} {j}." for j in range(rng.randint(0, 2))]
+        texts.append("\n".join(rng.sample(short, rng.randint(0, 2)) + mixed))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = set()
+    out = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(df, "doc_id", "text").collect()}
+    for i, text in enumerate(texts):
+        left = []
+        for line in text.split("\n"):
+            for part in [line] if line in short else line.split(". "):
+                key = part.lower().rstrip(".")
+                left += [] if key in seen else [key]
+                seen.add(key)
+        assert " ".join(out[i].lower().replace(".", "").split()) == " ".join(" ".join(left).replace(".", "").split())
+
+
 def test_repeated_passages_go_but_the_earliest(spark):
     rng = random.Random(9)
 
@@ -270,7 +333,7 @@ def test_repeated_passages_go_but_the_earliest(spark):
     shared, common = sentences(7), "And so."
     texts = [sentences(5) + "\n" + shared, f"{common} {sentences(4)} {shared} {common}\n{sentences(2)}", shared, None, "", f"{common} {sentences(2)} {common}"]
     df = spark.createDataFrame([(i, t, "u") for i, t in enumerate(texts)], "doc_id long, text string, _units string")
-    out = passages.remove_repeated_passages(df, "doc_id", "text")
+    out = passages.remove_repeated_passages(df, "doc_id", "text", least_words=15)
     assert out.columns == [*df.columns, "removed"]
     got = {r["doc_id"]: r for r in out.collect()}
     assert shared in got[0]["text"] and got[0]["removed"] == []
@@ -292,7 +355,7 @@ def test_repeated_passages_of_short_lines_go(spark):
     texts = [f"{menu}\nfirst one", f"{line}\nsecond one", f"{address}\n\nthird one", f"{chinese}。第四", mixed]
     texts += [f"own start\n{menu}\nown end", f"own start\n{line}\nown end", f"own start\n\n{address}\n\nown end", f"自己的{chinese[:3]}。{chinese}。完"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(df, "doc_id", "text").collect()}
+    got = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(df, "doc_id", "text", 15).collect()}
     assert [got[i] for i in range(5)] == texts[:5]
     assert [got[i].split() for i in (5, 6, 7)] == [["own", "start", "own", "end"]] * 3
     assert got[8] == f"自己的{chinese[:3]}。完"
@@ -352,6 +415,36 @@ def test_empty_tables_give_empty_results(spark):
     assert [df.count() for df in results] == [0] * len(results)
 
 
+# Every name that an operator gives a column of its own.
+OWN_NAMES = (
+    "row id own key text_hash hash line x first last gone left atom weight size shard_ cell step power n copy kept kept_hash fingerprint _row _text _grade "
+    "_cell _rank _c _start _n _g0 _own _id _hash _units _cut _left least rated grade words place_ partner unit digest found"
+).split()
+
+
+def test_every_operator_keeps_all_columns(spark):
+    rng = random.Random(13)
+    texts = [words(rng, 12), words(rng, 12), None, "", words(rng, 30)]
+    rows = [(i, t, i * 7, *[f"{name}{i}" for name in OWN_NAMES]) for i, t in enumerate([*texts, texts[0]])]
+    names = ["doc_id", "text", "tokens", *OWN_NAMES]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c in ('doc_id', 'tokens') else 'string'}" for c in names))
+    everything = quality.fit([], np.array([], dtype=int))
+    results = {
+        "lines": lines.remove_repeated_lines(df, "doc_id", "text"),
+        "passages": passages.remove_repeated_passages(df, "doc_id", "text"),
+        "copies": simhash.keep_one_of_each_group(df, "doc_id", "text"),
+        "shards": sharding.minimax_shards(df, "doc_id", "tokens", "text"),
+        "batches": packing.pack(df, "doc_id", "tokens"),
+        "grades": quality.select_graded(df, "text", everything, 0),
+        "no grades": quality.select_graded(df, "text", everything, 2),
+    }
+    for name, out in results.items():
+        got = out.collect()
+        assert out.columns[: len(names)] == names and len(got) == (4 if name == "copies" else 6), name
+        for r in got:
+            assert tuple(r)[2 : len(names)] == rows[r["doc_id"]][2:], name
+
+
 def test_every_row_keeps_its_columns(docs):
     for out in (lines.remove_repeated_lines(docs, "doc_id", "text"), passages.remove_repeated_passages(docs, "doc_id", "text").drop("removed")):
         assert out.columns == docs.columns and out.count() == docs.count()
