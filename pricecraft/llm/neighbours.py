@@ -66,6 +66,14 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector: str, is_query: st
     return usable.withColumns({"length": F.size("v"), "norm": F.sqrt(inner_product("v", "v"))})
 
 
+def without_surplus_copies(usable: DataFrame, k: int) -> DataFrame:
+    """Equal vectors are equally near to everything, so of each group of them only the
+    k + 1 smallest ids can be among anybody's ``k`` nearest. The others go before anything
+    is compared, however large the group."""
+    same = Window.partitionBy("v").orderBy("id")
+    return usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def with_code(usable: DataFrame, bits: int) -> DataFrame:
     """``id``, ``length``, the packed code and its correction scalar of each vector."""
 
@@ -96,7 +104,7 @@ def candidates(usable: DataFrame, work: Workspace, k: int, bits: int, confidence
         return rows.withColumns({own: number, other: F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))})
 
     asked = dealt(usable.where("asked").select("id", "length", "v"), "query_block", query_blocks, "block", blocks)
-    known = dealt(work.store(with_code(usable, bits)), "block", blocks, "query_block", query_blocks)
+    known = dealt(work.store(with_code(without_surplus_copies(usable, k), bits)), "block", blocks, "query_block", query_blocks)
 
     def bounded(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         return search_block(queries, rows, k, bits, confidence)
