@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricecraft.config import RunConfig
 from pricecraft.functions import norm, round2, strip_ws
 from pricecraft.functions.fuzzy import blank_non_word, partial_token_score, token_set_score
-from pricecraft.operators.joins import condition_join
+from pricecraft.operators.joins import containing_join
 
 OFFER_COLUMNS = ["scrape_date", "country_code", "brand", "style", "currency", "price", "seller", "url"]
 
@@ -234,13 +234,13 @@ def tag_brands(names: DataFrame, brands: DataFrame) -> DataFrame:
     """The first known brand (in ascending order) contained in each name,
     else the name's first word once 'wmns' is removed; capitalised.
 
-    Brands join on a containment condition with the smaller side broadcast,
-    and the least brand per name is kept.
+    Names and brands meet on an index of text pieces, and the least brand per name
+    is kept.
     """
     n = names.where(F.col("name").isNotNull()).select("name").distinct().withColumn("__lname", F.lower("name"))
     b = brands.where(F.col("brand").isNotNull()).select(norm("brand").alias("brand")).distinct().where(F.col("brand") != "")
     hits = (
-        condition_join(n, b, F.col("__lname").contains(F.col("brand")))
+        containing_join(n, "__lname", b, "brand")
         .groupBy("name")
         .agg(F.min("brand").alias("__brand"))
     )

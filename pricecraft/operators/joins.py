@@ -2,10 +2,10 @@
 or a pattern match, keys that hold a large share of all rows, and the latest
 value as of a day.
 
-Spark runs a join on a condition as a nested loop over one broadcast side.
-Which side is broadcast is decided here from the measured row counts, so a
-dictionary or pattern list that grows past the other side does not get copied
-to every executor: the smaller side is always the broadcast one.
+Spark runs a join on a pattern as a nested loop over one broadcast side. The
+right side, such as a list of patterns, is that one while it is small. Beyond
+that the row counts decide, so a list that outgrows the other side isn't copied
+to every executor. Containment has an index and needs no nested loop.
 """
 
 from __future__ import annotations
@@ -19,22 +19,32 @@ FREQUENT_KEYS = 200  # any key with more than 1/200 of all rows is among these
 SPREAD_OVER = 32  # tasks that share the rows of one frequent key
 
 
-def condition_join(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """Inner join on ``condition``, broadcasting the smaller side."""
-    if right.count() <= left.count():
-        return left.join(F.broadcast(right), condition, "inner")
-    return F.broadcast(left).join(right, condition, "inner")
+def containing_join(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:
+    """Rows of ``texts`` with each row of ``parts`` whose ``part`` stands in ``text``.
+
+    Both meet on an index of text pieces: the first three characters of each part, or
+    all where it has fewer, and all runs of one to three characters of a text. Only pairs
+    that share a piece are compared. The index holds hashes instead of texts, so long
+    ones aren't multiplied. Null and empty parts stand in no text.
+    """
+    hashed = texts.withColumn("__text", F.xxhash64(text))
+    runs = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.substring(F.col(text), i, F.lit(n)))
+    pieces = F.array_distinct(F.flatten(F.array(*[runs(n) for n in (1, 2, 3)])))
+    index = hashed.select("__text", F.explode(pieces).alias("__piece"))
+    listed = parts.where(F.length(part) > 0)
+    likely = index.join(listed.withColumn("__piece", F.substring(part, 1, 3)), "__piece").drop("__piece").distinct()
+    return hashed.join(likely, "__text").where(F.col(text).contains(F.col(part))).drop("__text")
 
 
 def condition_anti_join(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
     """Rows of ``left`` that match no row of ``right`` under ``condition``.
 
-    With the right side smaller it is broadcast and the anti join runs
+    With the right side small it is broadcast and the anti join runs
     directly. Otherwise the matching rows of ``left`` are found with
     ``left`` broadcast, and a null-safe equi anti join on all of ``left``'s
     columns removes them; that second join shuffles by key as usual.
     """
-    if right.count() <= left.count():
+    if is_broadcast_size(right) or right.count() <= left.count():
         return left.join(F.broadcast(right), condition, "left_anti")
     cols = left.columns
     hits = F.broadcast(left).join(right, condition, "inner").select(*cols).distinct()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,18 @@ SETTINGS_FREE: tuple[str, ...] = (
     "rates", "current_prices", "prices_eur", "ads_rows", "ads_previous", "ads_trend", "previous_power", "changes", "costs",
 )
 
+# What the features read, in steps: no table needs another one of its own step.
+FEATURE_TABLES: tuple[tuple[str, ...], ...] = (
+    ("recent_sales", "ads_rows", "settings", "catalog", "hierarchy", "materials", "stock", "rates", "costs", "changes", "previous_power"),
+    (
+        "pricing_daily", "prices", "style_settings", "switches", "catalog_styles", "new_flags", "ads_previous", "ads_trend",
+        "competitors", "ladders", "ladder_overrides", "brand_discounts", "discount_ranges", "sell_through", "season_overrides",
+        "margins", "undercut_targets", "group_rules",
+    ),
+    ("style_competitors", "group_match", "group_trend", "span", "first_sales"),
+    ("sold_windows", "product_demand", "style_demand"),
+)
+
 
 class JobInputs:
     """Lazy intermediate tables of one run over one folder of tables."""
@@ -77,7 +90,27 @@ class JobInputs:
             return df
         path = fresh_path(self.spark, "work")
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        stored = self.spark.read.parquet(path)
+        stored._stored = True
+        return stored
+
+    def store_feature_tables(self) -> None:
+        """Build and store every table that the features are joined from.
+
+        The joins then read stored tables of known size, whose own shuffles are done.
+        Most are small and leave the cluster idle, so those of a step run side by side.
+        """
+        if not self.materialize:
+            return
+
+        def store(name: str) -> None:
+            table = getattr(self, name)
+            if isinstance(table, DataFrame) and not getattr(table, "_stored", False):
+                self.__dict__[name] = self.keep(table)
+
+        for step in FEATURE_TABLES:
+            with ThreadPoolExecutor(len(step)) as pool:
+                list(pool.map(store, step))
 
     def reuse(self, other: "JobInputs", names: Iterable[str] = DATE_FREE) -> None:
         """Take over the intermediates that ``other`` has already built over the

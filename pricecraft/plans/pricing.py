@@ -104,6 +104,7 @@ def _style_base(inp: JobInputs) -> DataFrame:
 def build_features(inp: JobInputs) -> DataFrame:
     """The 81-column feature table: every catalog style times every country."""
     cfg = inp.cfg
+    inp.store_feature_tables()
     require_rates(inp.rates, tuple(sorted({c for _, c in cfg.countries} - {"EUR"})))
     base = _style_base(inp)
     grid = country_grid(base, cfg.country_codes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricecraft.config import RunConfig
 from pricecraft.functions import top_k_per_group
 from pricecraft.functions.fuzzy import partial_token_score, token_set_score
+from pricecraft.operators.joins import condition_anti_join, containing_join
 from pricecraft.operators import ads as ads_ops
 from pricecraft.operators import catalog as cat
 from pricecraft.operators import competitors as comp
@@ -219,18 +220,21 @@ def test_top_k_salted_equals_plain(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
-def test_condition_joins_give_the_same_rows_either_way(spark):
-    from pyspark.sql import functions as F
-
-    from pricecraft.operators.joins import condition_anti_join, condition_join
-
-    names = spark.createDataFrame([("nike air",), ("adidas gel",), (None,), ("puma",)], "name string")
+@pytest.mark.parametrize("threshold", ["10485760", "-1"])
+def test_pattern_and_containing_joins_give_the_same_rows_either_way(spark, threshold):
+    names = spark.createDataFrame([("nike air",), ("adidas gel",), (None,), ("puma",), ("",), ("puma",)], "name string")
     few = spark.createDataFrame([("nike",)], "pattern string")
-    many = spark.createDataFrame([(p,) for p in ["nike", "gel", "zz", "yy", "xx", "ww", "vv"]], "pattern string")
-    cond = F.col("name").contains(F.col("pattern"))
-    # Smaller right side (broadcast right) and larger right side (broadcast
-    # left, then a null-safe anti join on the left's columns).
-    assert sorted(r["name"] or "" for r in condition_anti_join(names, few, cond).collect()) == ["", "adidas gel", "puma"]
-    assert sorted(r["name"] or "" for r in condition_anti_join(names, many, cond).collect()) == ["", "puma"]
-    assert sorted(r["name"] for r in condition_join(names, many, cond).collect()) == ["adidas gel", "nike air"]
-    assert sorted(r["name"] for r in condition_join(names, few, cond).collect()) == ["nike air"]
+    many = spark.createDataFrame([(p,) for p in ["nike", "gel", "zz", "e", "as", "xx", None, "", "nikes"]], "pattern string")
+    cond = F.col("name").contains(F.col("pattern")) & (F.length("pattern") > 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        # A small right side is sent out. One that is larger than the left side stays,
+        # and a null-safe anti join on the left's columns follows.
+        assert sorted(r["name"] or "" for r in condition_anti_join(names, few, cond).collect()) == ["", "", "adidas gel", "puma", "puma"]
+        assert sorted(r["name"] or "" for r in condition_anti_join(names, many, cond).collect()) == ["", "", "puma", "puma"]
+        found = containing_join(names, "name", many, "pattern").collect()
+        assert sorted(tuple(r) for r in found) == [("adidas gel", "as"), ("adidas gel", "e"), ("adidas gel", "gel"), ("nike air", "e"), ("nike air", "nike")]
+        assert [r["name"] for r in containing_join(names, "name", few, "pattern").collect()] == ["nike air"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
