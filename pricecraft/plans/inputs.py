@@ -229,13 +229,16 @@ class JobInputs:
     def daily_sales(self) -> DataFrame:
         return self.keep(ex.daily_style_sales(self.t.order_headers, self.t.order_items, self.t.articles, self.cfg))
 
+    def sales_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        """Daily sales of a period; its dates reach the scan."""
+        return ex.daily_style_sales(
+            self.t.order_headers, self.t.order_items, self.t.articles, self.cfg, max(start, self.cfg.order_history_start), end
+        )
+
     @cached_property
     def recent_sales(self) -> DataFrame:
-        """Daily sales of the look-back window only; its start date reaches the scan."""
-        start = self.cfg.days_before(self.cfg.order_lookback_days)
-        return self.keep(
-            ex.daily_style_sales(self.t.order_headers, self.t.order_items, self.t.articles, self.cfg, max(start, self.cfg.order_history_start))
-        )
+        """Daily sales of the look-back window only."""
+        return self.keep(self.sales_between(self.cfg.days_before(self.cfg.order_lookback_days), self.cfg.wall_date))
 
     @property
     def dashboard_sales(self) -> DataFrame:
@@ -286,11 +289,12 @@ class JobInputs:
         return self.keep(ex.override_base_price(self.prices_eur, self.manual_prices, self.materials))
 
     # --- ads -----------------------------------------------------------------
+    def ads_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        return ads_ops.ads_ctr(ex.ads_daily(self.t.ad_stats, self.t.articles, self.cfg, start, end))
+
     @cached_property
     def ads_rows(self) -> DataFrame:
-        cfg = self.cfg
-        daily = ex.ads_daily(self.t.ad_stats, self.t.articles, cfg, cfg.days_before(cfg.ads_lookback_days), cfg.wall_date)
-        return self.keep(ads_ops.ads_ctr(daily))
+        return self.keep(self.ads_between(self.cfg.days_before(self.cfg.ads_lookback_days), self.cfg.wall_date))
 
     @cached_property
     def ads_previous(self) -> DataFrame:
@@ -365,3 +369,23 @@ class JobInputs:
 def country_grid(styles: DataFrame, countries: tuple[str, ...]) -> DataFrame:
     """Every style times every configured country, generated per row (no join)."""
     return styles.withColumn("country_code", F.explode(F.array(*[F.lit(c) for c in countries])))
+
+
+class PeriodFacts:
+    """Daily sales and ad rows of several run dates, read from orders and ads once.
+
+    ``given`` hands each run date its own part of them."""
+
+    def __init__(self, spark: SparkSession, folder: str, first: RunConfig, last: RunConfig):
+        inp = JobInputs(spark, folder, last)
+        self.sales = inp.keep(inp.sales_between(first.days_before(first.order_lookback_days), last.wall_date))
+        self.ads = inp.keep(inp.ads_between(first.days_before(first.ads_lookback_days), last.wall_date))
+
+    def given(self, cfg: RunConfig) -> dict[str, DataFrame]:
+        def part(rows: DataFrame, day: str, lookback: int) -> DataFrame:
+            return rows.where(F.col(day).between(F.lit(cfg.days_before(lookback)), F.lit(cfg.wall_date)))
+
+        return {
+            "recent_sales": part(self.sales, "order_date", cfg.order_lookback_days),
+            "ads_rows": part(self.ads, "ad_date", cfg.ads_lookback_days),
+        }

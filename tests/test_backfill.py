@@ -5,7 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from pricecraft.config import RunConfig
 from pricecraft.plans.backfill import backfill
+from pricecraft.plans.inputs import JobInputs, PeriodFacts
 
 
 def test_the_second_day_reads_what_the_first_wrote(spark, data_root):
@@ -17,3 +19,15 @@ def test_the_second_day_reads_what_the_first_wrote(spark, data_root):
     both = first.join(second, ["style", "country_code"])
     assert both.count() > 0
     assert both.where(~F.col("read").eqNullSafe(F.col("wrote"))).count() == 0
+
+
+def test_a_day_gets_the_same_sales_and_ads_from_the_whole_period(spark, data_root):
+    base = RunConfig()
+    first, last = (base.with_run_date(day) for day in (dt.date(2026, 11, 27), dt.date(2026, 11, 30)))
+    folder = f"{data_root}/sf0.001"
+    facts = PeriodFacts(spark, folder, first, last)
+    for cfg in (first, last):
+        own, given = JobInputs(spark, folder, cfg), facts.given(cfg)
+        for name in ("recent_sales", "ads_rows"):
+            rows = getattr(own, name)
+            assert rows.count() > 0 and rows.exceptAll(given[name]).count() == given[name].exceptAll(rows).count() == 0
