@@ -122,12 +122,13 @@ def restore_list_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """List columns stored as text back to arrays.
 
     Each column in ``types`` (column -> array DDL) is parsed as JSON, single
-    quotes allowed; text that does not parse keeps its value in
+    quotes and True and False allowed; text that does not parse keeps its value in
     ``<column>_raw`` and gives a null array.
     """
     out = df
     for col, ddl in types.items():
-        parsed = F.from_json(F.col(col), ddl, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+        text = F.lower(col) if "boolean" in ddl.lower() else F.col(col)
+        parsed = F.from_json(text, ddl, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
         out = out.withColumn(f"{col}_raw", F.when(parsed.isNull() & F.col(col).isNotNull(), F.col(col))).withColumn(
             col, parsed
         )

@@ -1,6 +1,7 @@
 """Stores and streams: reruns replace only their own day or version, and a
 stream that stops and restarts ends where one batch run over all rows ends."""
 
+import ast
 import datetime as dt
 import os
 import tempfile
@@ -136,3 +137,29 @@ def test_stream_table_writes_only_the_batch_and_survives_replays(spark):
     assert {r["k"]: r["n"] for r in table.read().collect()} == {"a": 13, "b": 6, "c": 7}
     assert spark.read.parquet(f"{root}/v=000000000001").count() == 1
     assert {r["k"]: r["n"] for r in spark.read.parquet(f"{root}/full=000000000001").collect()} == {"a": 13, "b": 5}
+
+
+def _literal(text, kind):
+    """The list that a text holds, where all of its elements are of one kind."""
+    try:
+        value = ast.literal_eval(text)
+    except (SyntaxError, ValueError):
+        return None
+    return value if isinstance(value, list) and all(isinstance(v, kind) for v in value) else None
+
+
+def test_text_lists_become_arrays_and_unreadable_text_stays(spark):
+    types = {"important_shops": ("array<string>", str), "important_prices": ("array<double>", float), "important_in_stock": ("array<boolean>", bool)}
+    table = spark.read.parquet(f"{data_dir('sf0.001')}/history_list_text.parquet").select("run_date", "country_code", "style", *types)
+    before = {tuple(r)[:3]: r for r in table.collect()}
+    after = hist.restore_list_columns(table, {c: ddl for c, (ddl, _) in types.items()}).collect()
+    assert len(after) == len(before)
+    seen = {"read": 0, "unreadable": 0}
+    for r in after:
+        for column, (_, kind) in types.items():
+            text = before[tuple(r)[:3]][column]
+            want = None if text is None else _literal(text, kind)
+            assert r[column] == want, text
+            assert r[f"{column}_raw"] == (text if want is None else None)
+            seen["read" if want else "unreadable"] += text is not None
+    assert min(seen.values()) > 5
