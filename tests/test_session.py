@@ -1,4 +1,4 @@
-"""Session settings that keep the memory of the driver bounded."""
+"""Session settings that keep the memory of the driver and of a task bounded."""
 
 from pyspark.sql import functions as F
 
@@ -12,3 +12,16 @@ def test_a_small_file_of_many_rows_is_not_broadcast(spark):
     style = F.format_string("xx%08d-100", F.pmod(F.xxhash64("id"), F.lit(100_000_000)))
     spark.range(1_000_000).select(style.alias("style"), F.lit(1).alias("flag")).write.parquet(path)
     assert not is_broadcast_size(spark.read.parquet(path))
+
+
+def test_shuffles_start_with_many_partitions(spark):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    apply_job_conf(spark)
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        dealt = spark.range(500_000).repartition("id").select(F.spark_partition_id().alias("task")).distinct()
+        assert dealt.count() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
