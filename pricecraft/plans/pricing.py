@@ -87,13 +87,13 @@ def _style_base(inp: JobInputs) -> DataFrame:
     new = inp.new_flags.select("style", F.col("is_new").alias("is_new_product"))
     grp = inp.group_match.select("style", "rule_id", "group_logic", "demand_key")
     return (
-        s.join(inp.hierarchy, "style", "left")
+        s.join(pd_, "product_name", "left")  # first, as all later joins share the style
+        .join(inp.hierarchy, "style", "left")
         .join(sold, "style", "left")
         .join(ratios, "style", "left")
         .join(sd, "style", "left")
         .join(new, "style", "left")
         .join(grp, "style", "left")
-        .join(pd_, "product_name", "left")
         .withColumn("group_logic", F.coalesce("group_logic", F.lit("OFF")))
         .withColumn("demand_key_original", F.col("style"))
         .withColumn("demand_key", F.coalesce("demand_key", F.col("style")))

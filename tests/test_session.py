@@ -25,3 +25,20 @@ def test_shuffles_start_with_many_partitions(spark):
     finally:
         for name in sizes:
             spark.conf.unset(name)
+
+
+def test_joins_broadcast_no_table_of_several_megabytes(spark):
+    apply_job_conf(spark)
+    styles = spark.range(100_000).select(F.format_string("xx%08d-100", "id").alias("style"))
+    found = styles.join(styles.withColumn("flag", F.lit(1)), "style").agg(F.sum("flag"))
+    assert found.collect()[0][0] == 100_000
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_dealt_by_style_are_not_dealt_again_by_style_and_country(spark):
+    apply_job_conf(spark)
+    rows = spark.range(200_000).select(F.format_string("xx%08d-100", "id").alias("style"), F.lit("DE").alias("country_code"))
+    flags = rows.select("style").withColumn("flag", F.lit(1))
+    prices = rows.withColumn("price", F.lit(9.5))
+    joined = rows.join(flags, "style").join(prices, ["style", "country_code"])
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
