@@ -42,3 +42,14 @@ def test_rows_dealt_by_style_are_not_dealt_again_by_style_and_country(spark):
     prices = rows.withColumn("price", F.lit(9.5))
     joined = rows.join(flags, "style").join(prices, ["style", "country_code"])
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
+def test_a_large_file_is_read_by_several_tasks(spark):
+    apply_job_conf(spark)
+    path = fresh_path(spark, "hashes")
+    spark.range(0, 3_000_000, 1, 1).select(F.xxhash64("id").alias("hash")).write.parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
