@@ -102,11 +102,15 @@ def _style_base(inp: JobInputs) -> DataFrame:
 
 
 def build_features(inp: JobInputs) -> DataFrame:
-    """The 81-column feature table: every catalog style times every country."""
+    """The 81-column feature table: every catalog style times every country.
+
+    The grid is stored after every few joins. A task holds a sort buffer for each join of
+    its stage, and two steps below read the grid twice.
+    """
     cfg = inp.cfg
     inp.store_feature_tables()
     require_rates(inp.rates, tuple(sorted({c for _, c in cfg.countries} - {"EUR"})))
-    base = _style_base(inp)
+    base = inp.keep(_style_base(inp))
     grid = country_grid(base, cfg.country_codes)
 
     prices = inp.prices.select("style", "country_code", "price", "base_price", "price_original_currency")
@@ -118,8 +122,8 @@ def build_features(inp: JobInputs) -> DataFrame:
         g.withColumn("category", F.col("catalog_category")), inp.undercut_targets, inp.stock, cfg.low_stock_limit
     ).withColumn("category", F.col("effective_category"))
     g = policy.resolve_ladder(g, inp.ladders, inp.ladder_overrides)
-    g = sales.season_window(g, inp.season_overrides, inp.first_sales, cfg)
-    g = sales.sell_power(g, inp.pricing_daily, inp.sell_through, inp.span, cfg)
+    g = inp.keep(sales.season_window(g, inp.season_overrides, inp.first_sales, cfg))
+    g = inp.keep(sales.sell_power(g, inp.pricing_daily, inp.sell_through, inp.span, cfg))
     g = g.withColumn("__season_n", F.col("days_from_season_start"))
     season_all = _season_sales_all(inp, g)
     g = g.join(season_all, ["style", "__season_n"], "left").withColumn(
@@ -128,7 +132,7 @@ def build_features(inp: JobInputs) -> DataFrame:
     g = policy.markdown_level(g, cfg.default_sell_through_rate)
     g = policy.discount_bounds(g, inp.brand_discounts, inp.discount_ranges, inp.undercut_targets)
 
-    g = sales.margin_gap(g, inp.costs, inp.margins)
+    g = inp.keep(sales.margin_gap(g, inp.costs, inp.margins))
 
     # Ads, demand, history state.
     g = g.join(inp.ads_previous, ["style", "country_code"], "left")
