@@ -1,4 +1,4 @@
-"""Session settings that keep the memory of the driver and of a task bounded."""
+"""Session settings that keep memory bounded and generated code compiled."""
 
 from pyspark.sql import functions as F
 
@@ -53,3 +53,8 @@ def test_a_large_file_is_read_by_several_tasks(spark):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_generated_methods_stay_short_enough_for_the_jvm_to_compile(spark):
+    apply_job_conf(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
