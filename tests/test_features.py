@@ -11,9 +11,10 @@ def _joins(df):
 
 
 class CountedInputs(JobInputs):
-    """Counts the joins of each table that is stored."""
+    """Counts the joins and notes the input files of each table that is stored."""
 
     def keep(self, df):
+        self.__dict__.setdefault("read", []).extend(df.inputFiles())
         self.__dict__.setdefault("joins", []).append(_joins(df))
         return super().keep(df)
 
@@ -23,3 +24,10 @@ def test_no_stored_step_of_the_features_takes_dozens_of_joins(spark):
     inp = CountedInputs(spark, data_dir("sf0.001"))
     features = build_features(inp)
     assert 0 < max(*inp.joins, _joins(features)) <= 12
+
+
+def test_the_features_read_the_price_history_once(spark):
+    apply_job_conf(spark)
+    inp = CountedInputs(spark, data_dir("sf0.001"))
+    inp.store_feature_tables()
+    assert sum("price_history" in file for file in inp.read) == 1
